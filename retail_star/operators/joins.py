@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a small side may have to be broadcast; about tens of MB for narrow rows.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Cache ``df`` and hint a broadcast only when it has at most ``max_rows`` rows.
+
+    Meant for aggregates whose size is not known before they run. Beyond the
+    bound the frame is returned as is and the join shuffles both sides (with
+    adaptive skew splitting).
+    """
+    small = df.cache()
+    return F.broadcast(small) if small.count() <= max_rows else small
