@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from retail_star.plans import dimensions as D
 from retail_star.plans import history as H
+from retail_star.plans.incremental import LineFactMerge
 from retail_star.plans import publish as PB
 from retail_star.plans import reports as R
 from retail_star.plans import sales as S
 from retail_star.plans import simulate as SIM
 from retail_star.session import prepare, work_path
-from retail_star.sources.tables import read_table
+from retail_star.sources.tables import read_table, stream_table
+from retail_star.streaming import feeds as SF
+from retail_star.streaming import sales as SS
 
 AUDIT_FRACTION = 0.05
 AUDIT_SEED = 42
@@ -411,3 +414,48 @@ def star_schema_publish(spark, root):
     stores, products, params = _simulation_inputs(spark, root)
     roots = [work_path(spark, "star_schema"), work_path(spark, "star_schema")]
     return PB.star_schema_publish(spark, stores, products, roots, params)
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+def pos_incremental_merge(spark, root):
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    merge = LineFactMerge(spark, work_path(spark, "line_fact_merge"))
+    merge.apply_all(t, l)
+    return merge.fact()
+
+
+def ticket_stream_dedup(spark, root):
+    prepare(spark)
+    out, checkpoint = work_path(spark, "tickets_once"), work_path(spark, "tickets_once_checkpoint")
+    SS.ticket_stream_dedup(stream_table(spark, root, "tickets"), out, checkpoint)
+    return SS.read_deduplicated_headers(spark, out)
+
+
+def ticket_lines_stream_totals(spark, root):
+    prepare(spark)
+    table, checkpoint = work_path(spark, "ticket_totals_log"), work_path(spark, "ticket_totals_checkpoint")
+    SS.ticket_lines_stream_totals(stream_table(spark, root, "ticket_lines"), table, checkpoint)
+    return SS.current_ticket_totals(spark, table)
+
+
+def store_hourly_revenue_stream(spark, root):
+    prepare(spark)
+    table, checkpoint = work_path(spark, "store_hours_log"), work_path(spark, "store_hours_checkpoint")
+    SS.store_hourly_revenue_stream(stream_table(spark, root, "tickets"), stream_table(spark, root, "ticket_lines"),
+                                   table, checkpoint)
+    return SS.current_store_hourly_revenue(spark, table)
+
+
+def store_feed_stream_dims(spark, root):
+    (cr,) = _tables(spark, root, "crawl_runs")
+    state, checkpoint = work_path(spark, "store_dims_stream"), work_path(spark, "store_dims_checkpoint")
+    SF.feed_stream_dims(spark, stream_table(spark, root, "store_feed"), cr, state, checkpoint, SF.P.STORES)
+    return SF.current_dims(spark, state, SF.P.STORES)
+
+
+def product_feed_stream_dims(spark, root):
+    (cr,) = _tables(spark, root, "crawl_runs")
+    state, checkpoint = work_path(spark, "product_dims_stream"), work_path(spark, "product_dims_checkpoint")
+    SF.feed_stream_dims(spark, stream_table(spark, root, "product_feed"), cr, state, checkpoint, SF.P.PRODUCTS)
+    return SF.current_dims(spark, state, SF.P.PRODUCTS)

@@ -59,9 +59,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Open one raw table as a file stream with its declared schema."""
+    """Open one raw table as a file stream with its declared schema.
+
+    A folder of part files is streamed as it grows; a table stored as a single
+    file is streamed through its parent folder, filtered to that file name.
+    """
+    path = table_path(root, name)
+    return stream_path(spark, path, name, max_files)
+
+
+def stream_path(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Open the Parquet files of table ``name`` at ``path`` (a file or a folder) as a stream."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    parent, _, file_name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(parent or ".")
