@@ -13,10 +13,12 @@ whole computation is set-based:
                       with its elements already extracted; bodies are never
                       shuffled.
 3. ``page_records``   removes re-sent copies, partitioned by feed.
-4. ``feed_stops``     finds each feed's stop with one aggregate per feed.
-5. ``kept_elements``  explodes the elements before the stop.
+4. ``with_stops``     finds each feed's stop with window functions per feed.
+5. ``kept_elements``  explodes the elements before the stop;
+   ``feed_stops``     reports the stop and kept counts per feed.
 
-Steps 3-5 share one hash partitioning by feed key, so the feed is shuffled once.
+Steps 3-5 share one hash partitioning by feed key, so the feed is parsed and
+shuffled once.
 """
 
 from __future__ import annotations
@@ -134,74 +136,90 @@ def page_records(feed_rows: DataFrame, crawl_runs: DataFrame, feed: str) -> Data
     return parsed.repartition(*keys).dropDuplicates([*keys, "page", "fetch_id"])
 
 
-def feed_stops(records: DataFrame, crawl_runs: DataFrame, feed: str) -> DataFrame:
-    """Where each feed stops reading; one row per feed, including feeds with no page.
+def with_stops(records: DataFrame, feed: str) -> DataFrame:
+    """Page records with their feed's stop and the number of elements kept from each page.
 
-    ``stop_page``/``stop_pos``/``reason`` give the first stop in (page, pos)
-    order: a missing page, a failed page (pos 0) or a malformed element. All
-    three are NULL when the feed reads to its budget.
+    The stop is the first, in (page, pos) order, of: a missing page (the first
+    gap in 0..max_pages-1), a failed page (pos 0) or a malformed element.
+    Everything runs as window functions over the feed partitioning the records
+    already have, so no further exchange is needed. Adds ``stop_page``,
+    ``stop_pos``, ``stop_reason`` (all NULL when the feed reads to its budget)
+    and ``kept`` (elements of this page before the stop).
     """
     keys = FEED_KEYS[feed]
-    order = Window.partitionBy(*keys).orderBy("page")
-    ranked = records.withColumn("_n", F.dense_rank().over(order))
-    per_feed = ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("page") != F.col("_n") - 1, F.col("_n") - 1)).alias("_gap"),
-        F.max("_n").alias("_landed"),
-        F.min(F.when(F.col("reason").isNotNull(),
-                     F.struct(F.col("page").alias("p"), F.lit(0).alias("q"), F.col("reason").alias("r"))))
-        .alias("_failed"),
-        F.min(F.when(F.col("reason").isNull() & F.col("bad_pos").isNotNull(),
-                     F.struct(F.col("page").alias("p"), F.col("bad_pos").alias("q"),
-                              F.lit("malformed").alias("r"))))
-        .alias("_bad"),
-    )
-    all_feeds = feeds(crawl_runs, feed).select(*keys, "category_rank", "max_pages", "started_at")
-    if feed == STORES:
-        all_feeds = all_feeds.drop("category")
-    joined = all_feeds.join(per_feed, keys, "left")
-    landed = F.coalesce(F.col("_landed"), F.lit(0))
+    by_page = Window.partitionBy(*keys).orderBy("page")
+    whole = Window.partitionBy(*keys)
+    failed = F.when(F.col("reason").isNotNull(),
+                    F.struct(F.col("page").alias("p"), F.lit(0).alias("q"), F.col("reason").alias("r")))
+    bad = F.when(F.col("reason").isNull() & F.col("bad_pos").isNotNull(),
+                 F.struct(F.col("page").alias("p"), F.col("bad_pos").alias("q"), F.lit("malformed").alias("r")))
+    ranked = records.withColumn("_n", F.dense_rank().over(by_page))
+    gap = F.when(F.col("page") != F.col("_n") - 1, F.col("_n") - 1)
+    staged = (ranked.withColumn("_failed", F.min(failed).over(whole))
+              .withColumn("_bad", F.min(bad).over(whole))
+              .withColumn("_gap", F.min(gap).over(whole))
+              .withColumn("_landed", F.max("_n").over(whole)))
     missing_page = F.coalesce(F.col("_gap").cast("int"),
-                              F.when(landed < F.col("max_pages"), landed.cast("int")))
+                              F.when(F.col("_landed") < F.col("max_pages"), F.col("_landed").cast("int")))
     missing = F.when(missing_page.isNotNull(),
                      F.struct(missing_page.alias("p"), F.lit(0).alias("q"), F.lit("missing").alias("r")))
-    stop = F.least(F.col("_failed"), F.col("_bad"), missing)
-    out = joined.withColumn("_stop", stop).select(
+    stopped = staged.withColumn("_stop", F.least(F.col("_failed"), F.col("_bad"), missing))
+    stop_page, stop_pos = F.col("_stop.p").cast("int"), F.col("_stop.q").cast("int")
+    kept = (F.when(stop_page.isNull() | (F.col("page") < stop_page), F.coalesce(F.size("elements"), F.lit(0)))
+            .when(F.col("page") == stop_page, stop_pos)
+            .otherwise(F.lit(0)))
+    return (stopped.withColumn("stop_page", stop_page).withColumn("stop_pos", stop_pos)
+            .withColumn("stop_reason", F.col("_stop.r"))
+            .withColumn("kept", F.greatest(kept, F.lit(0)).cast("int"))
+            .drop("_n", "_failed", "_bad", "_gap", "_landed", "_stop"))
+
+
+def feed_stops(records: DataFrame, crawl_runs: DataFrame, feed: str) -> DataFrame:
+    """Where each feed stops and what it kept; one row per feed, including feeds with no page.
+
+    Columns: feed keys, category_rank, max_pages, started_at, stop_page,
+    stop_pos, reason (stop_pos 0 for page-level reasons), kept_pages and
+    kept_elements. A feed with no landed page stops at page 0 as missing.
+    """
+    keys = FEED_KEYS[feed]
+    per_feed = with_stops(records, feed).groupBy(*keys).agg(
+        F.first("stop_page").alias("stop_page"), F.first("stop_pos").alias("stop_pos"),
+        F.first("stop_reason").alias("reason"),
+        F.count(F.when(F.col("kept") > 0, 1)).cast("int").alias("kept_pages"),
+        F.sum("kept").cast("bigint").alias("kept_elements"))
+    all_feeds = feeds(crawl_runs, feed).select(*keys, "category_rank", "max_pages", "started_at")
+    joined = all_feeds.join(per_feed, keys, "left")
+    empty = F.col("kept_pages").isNull()
+    no_pages = empty & (F.col("max_pages") > 0)
+    out = joined.select(
         *keys, "category_rank", "max_pages", "started_at",
-        F.col("_stop.p").cast("int").alias("stop_page"),
-        F.col("_stop.q").cast("int").alias("stop_pos"),
-        F.col("_stop.r").alias("reason"))
+        F.when(no_pages, F.lit(0)).otherwise(F.col("stop_page")).alias("stop_page"),
+        F.when(no_pages, F.lit(0)).otherwise(F.col("stop_pos")).alias("stop_pos"),
+        F.when(no_pages, F.lit("missing")).otherwise(F.col("reason")).alias("reason"),
+        F.coalesce("kept_pages", F.lit(0)).alias("kept_pages"),
+        F.coalesce("kept_elements", F.lit(0)).cast("bigint").alias("kept_elements"))
     if feed == STORES:
         out = out.withColumn("category", F.lit(None).cast("string"))
     return out
 
 
-def kept_elements(records: DataFrame, stops: DataFrame, feed: str) -> DataFrame:
+def kept_elements(records: DataFrame, feed: str) -> DataFrame:
     """One row per element read before its feed's stop, with its page and position.
 
     Elements of the stop page that precede a malformed element are kept.
     Columns: crawl_id, category, category_rank, started_at, page, fetch_id and
     the element fields.
     """
-    keys = FEED_KEYS[feed]
-    s = stops.select(*keys, "stop_page", "stop_pos", "started_at")
-    if feed == STORES:
-        s = s.drop("category")
-    rows = (records.drop("started_at", "max_pages").join(s, keys)
-            .where(F.col("stop_page").isNull() | (F.col("page") <= F.col("stop_page")))
-            .select(*keys, *([] if feed == PRODUCTS else ["category"]), "category_rank", "started_at",
-                    "page", "fetch_id", "stop_page", "stop_pos", F.explode("elements").alias("e")))
-    before_stop = (F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page"))
-                   | (F.col("e.pos") < F.col("stop_pos")))
-    return rows.where(before_stop).select(
-        "crawl_id", "category", "category_rank", "started_at", "page", "fetch_id", "e.*"
-    ).drop("malformed")
+    pages = with_stops(records, feed).where(F.col("kept") > 0)
+    rows = pages.select("crawl_id", "category", "category_rank", "started_at", "page", "fetch_id",
+                        F.explode(F.slice("elements", 1, F.col("kept"))).alias("e"))
+    return rows.select("crawl_id", "category", "category_rank", "started_at", "page", "fetch_id",
+                       "e.*").drop("malformed")
 
 
 def kept_store_elements(store_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    records = page_records(store_feed, crawl_runs, STORES)
-    return kept_elements(records, feed_stops(records, crawl_runs, STORES), STORES)
+    return kept_elements(page_records(store_feed, crawl_runs, STORES), STORES)
 
 
 def kept_product_elements(product_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    records = page_records(product_feed, crawl_runs, PRODUCTS)
-    return kept_elements(records, feed_stops(records, crawl_runs, PRODUCTS), PRODUCTS)
+    return kept_elements(page_records(product_feed, crawl_runs, PRODUCTS), PRODUCTS)

@@ -96,21 +96,11 @@ def selected_pages(store_feed: DataFrame, product_feed: DataFrame, crawl_runs: D
 
 
 def _stop_report(records: DataFrame, crawl_runs: DataFrame, feed: str) -> DataFrame:
-    keys = P.FEED_KEYS[feed]
     stops = P.feed_stops(records, crawl_runs, feed)
-    kept = P.kept_elements(records, stops, feed)
-    counts = kept.groupBy(*keys).agg(F.countDistinct("page").cast("int").alias("kept_pages"),
-                                     F.count(F.lit(1)).alias("kept_elements"))
-    out = stops.drop("category") if feed == P.STORES else stops
-    out = out.join(counts, keys, "left")
-    return out.select(
-        "crawl_id",
-        F.lit(None).cast("string").alias("category") if feed == P.STORES else F.col("category"),
-        "stop_page",
+    return stops.select(
+        "crawl_id", "category", "stop_page",
         F.when(F.col("reason") == "malformed", F.col("stop_pos")).alias("stop_pos"),
-        "reason",
-        F.coalesce("kept_pages", F.lit(0)).cast("int").alias("kept_pages"),
-        F.coalesce("kept_elements", F.lit(0)).cast("bigint").alias("kept_elements"))
+        "reason", "kept_pages", "kept_elements")
 
 
 def feed_stop_report(store_feed: DataFrame, product_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
@@ -182,10 +172,11 @@ def _run_counts(records: DataFrame, kept: DataFrame, dims: DataFrame, id_col: st
 
 def load_counts(store_feed: DataFrame, product_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Per run: pages landed and used, elements kept, distinct ids and dimension size."""
-    s_rec = P.page_records(store_feed, crawl_runs, P.STORES)
-    s_kept = P.kept_elements(s_rec, P.feed_stops(s_rec, crawl_runs, P.STORES), P.STORES)
-    p_rec = P.page_records(product_feed, crawl_runs, P.PRODUCTS)
-    p_kept = P.kept_elements(p_rec, P.feed_stops(p_rec, crawl_runs, P.PRODUCTS), P.PRODUCTS)
+    # The records feed three counts; checkpointing them parses every body once.
+    s_rec = P.page_records(store_feed, crawl_runs, P.STORES).checkpoint()
+    s_kept = P.kept_elements(s_rec, P.STORES)
+    p_rec = P.page_records(product_feed, crawl_runs, P.PRODUCTS).checkpoint()
+    p_kept = P.kept_elements(p_rec, P.PRODUCTS)
     counts = _run_counts(s_rec, s_kept, dim_stores_from_elements(s_kept), "storeId").unionByName(
         _run_counts(p_rec, p_kept, dim_products_from_elements(p_kept), "productId"))
     metrics = ["pages_landed", "pages_kept", "elements_kept", "distinct_ids", "dim_rows"]

@@ -48,8 +48,7 @@ def _apply_batch(spark: SparkSession, crawl_runs: DataFrame, state: str, feed: s
         touched = records.select("crawl_id").distinct()
         mine = (logged.join(touched, "crawl_id", "left_semi")
                 .repartition(*keys).dropDuplicates([*keys, "page", "fetch_id"]))
-        runs = crawl_runs.join(touched, "crawl_id", "left_semi")
-        kept = P.kept_elements(mine, P.feed_stops(mine, runs, feed), feed)
+        kept = P.kept_elements(mine, feed)
         dims = BUILD[feed](kept).select(*DIM_COLUMNS[feed]).withColumn("_marker", F.lit(False))
         markers = touched.select("crawl_id", F.lit(True).alias("_marker"))
         dims_log.write_batch(dims.unionByName(markers, allowMissingColumns=True), batch_id)
