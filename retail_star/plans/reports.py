@@ -167,7 +167,9 @@ def product_pair_affinity(tickets: DataFrame, lines: DataFrame, min_tickets: int
     combining.
     """
     l = S.lines_having_header(S.distinct_lines(lines), S.distinct_tickets(tickets))
-    baskets = l.where(F.col("product_id").isNotNull()).select("ticket_id", "product_id").distinct()
+    # Read the line table once: the baskets feed the support count and both sides
+    # of the pairing, and keep their ticket_id partitioning through the checkpoint.
+    baskets = l.where(F.col("product_id").isNotNull()).select("ticket_id", "product_id").distinct().checkpoint()
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = broadcast_if_small(support.where(F.col("n") >= min_tickets))
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
