@@ -129,6 +129,27 @@ def parse_pages(pages: DataFrame, feed: str, with_elements: bool = True) -> Data
     return staged.drop("_doc", "_list", "body")
 
 
+def flatten_pages(feed_rows: DataFrame, feed: str) -> DataFrame:
+    """Every element of every response's list, one row each, with no stop rule applied.
+
+    Columns: fetch_id, crawl_id, category, page, pos, malformed and the
+    element fields of the feed (store or product).
+    """
+    if feed == STORES and "category" not in feed_rows.columns:
+        feed_rows = feed_rows.withColumn("category", F.lit(None).cast("string"))
+    parsed = parse_pages(feed_rows, feed)
+    return parsed.select("fetch_id", "crawl_id", "category", "page", F.explode("elements").alias("e")).select(
+        "fetch_id", "crawl_id", "category", "page", "e.*")
+
+
+def flatten_store_pages(store_feed: DataFrame) -> DataFrame:
+    return flatten_pages(store_feed, STORES)
+
+
+def flatten_product_pages(product_feed: DataFrame) -> DataFrame:
+    return flatten_pages(product_feed, PRODUCTS)
+
+
 def page_records(feed_rows: DataFrame, crawl_runs: DataFrame, feed: str) -> DataFrame:
     """Selected, parsed and de-duplicated responses, hash-partitioned by feed."""
     keys = FEED_KEYS[feed]

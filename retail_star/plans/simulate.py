@@ -46,6 +46,11 @@ class EmptyDimensionError(RuntimeError):
     """A fact table was requested over an empty store or product dimension."""
 
 
+def key_range(spark: SparkSession, n: int, name: str = "ticketId") -> DataFrame:
+    """Dense keys 1..n, generated in parallel."""
+    return spark.range(1, n + 1).select(F.col("id").alias(name))
+
+
 def indexed_dimension(dim: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The dimension with ``_idx`` 0..n-1 in key order (nulls last), and n."""
     numbered = dense_ids(dim, [F.col(key).asc_nulls_last()], "_idx", start=0)
@@ -75,7 +80,7 @@ def simulate_facts(spark: SparkSession, stores: DataFrame, products: DataFrame,
         return (spark.createDataFrame([], _header_schema()), spark.createDataFrame([], _item_schema()))
 
     t = F.col("ticketId")
-    base = spark.range(1, p.num_tickets + 1).select(F.col("id").alias("ticketId")).select(
+    base = key_range(spark, p.num_tickets).select(
         "ticketId",
         uniform_int(p.seed, "customer", [t], 1, p.num_customers).alias("customerId"),
         trailing_timestamp(p.anchor, uniform_int(p.seed, "minute", [t], 0, MINUTES_BACK - 1)).alias("datetime"),
@@ -150,7 +155,7 @@ def sample_dimension(spark: SparkSession, stores: DataFrame, n: int, seed: int)
     s_idx, n_s = indexed_dimension(stores.select("storeId", "storeName", "lat", "lon"), "storeId")
     if n_s == 0:
         return spark.createDataFrame([], "key bigint, storeId string, storeName string, lat double, lon double")
-    keys = spark.range(1, n + 1).select(F.col("id").alias("key"))
+    keys = key_range(spark, n, "key")
     drawn = keys.withColumn("_store", uniform_int(seed, "store", [F.col("key")], 0, n_s - 1))
     return _attach(drawn, s_idx, n_s, "_store").select("key", "storeId", "storeName", "lat", "lon")
 

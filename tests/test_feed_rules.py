@@ -101,3 +101,17 @@ def test_missing_page_ends_the_feed_and_other_categories_carry_on(spark):
     report = {r["category"]: (r["stop_page"], r["reason"], r["kept_elements"]) for r in
               D.feed_stop_report(store_feed(spark, 9, []).limit(0), product_feed(spark, 4, pages), runs).collect()}
     assert report == {"dairy": (1, "missing", 1), "snacks": (0, "status", 0), "bakery": (0, "missing", 0)}
+
+
+def test_flatten_keeps_every_element_and_scan_reads_landed_files(spark, tmp_path):
+    from retail_star.operators.pages import flatten_store_pages
+    from retail_star.sources.landed import scan_landed_pages
+
+    feed = store_feed(spark, 1, STORE_PAGES)
+    flat = flatten_store_pages(feed).collect()
+    assert len(flat) == 9 and sum(r["malformed"] for r in flat) == 1
+    path = str(tmp_path / "landed")
+    feed.write.parquet(path)
+    scanned = {r["page"]: (r["is_json"], r["list_length"], r["reason"]) for r in
+               scan_landed_pages(spark, path, "stores").collect()}
+    assert scanned == {0: (True, 3, None), 1: (True, 5, None), 2: (True, 1, None)}
