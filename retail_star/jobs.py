@@ -313,6 +313,16 @@ def store_type_revenue_rollup(spark, root):
     return R.store_type_revenue_rollup(t, l, _directory(spark, root))
 
 
+def store_weekly_revenue(spark, root):
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    return R.store_weekly_revenue(t, l)
+
+
+def feed_landing_latency(spark, root):
+    sf, pf, cr = _tables(spark, root, "store_feed", "product_feed", "crawl_runs")
+    return D.feed_landing_latency(sf, pf, cr)
+
+
 # ---------------------------------------------------------------- simulation
 
 def latest_run(dims: DataFrame):

@@ -203,3 +203,25 @@ def store_coordinate_check(store_feed: DataFrame, crawl_runs: DataFrame) -> Data
              .when((lat == 0) & (lon == 0), F.lit("zero")))
     return (dims.withColumn("issue", issue).where(F.col("issue").isNotNull())
             .select("crawl_id", "storeId", "lat", "lon", "issue"))
+
+
+def feed_landing_latency(store_feed: DataFrame, product_feed: DataFrame, crawl_runs: DataFrame,
+                         late_after_hours: int = 24) -> DataFrame:
+    """Per crawl run: distinct responses landed for it, first and last landing, and late landings.
+
+    ``span_hours`` runs from the run's start to its last landing; a response is
+    late when it landed more than ``late_after_hours`` after the run started.
+    Responses of every page and category the run's feed landed count.
+    """
+    landed = (distinct_by_key(store_feed, "fetch_id").select("crawl_id", "fetched_at")
+              .unionByName(distinct_by_key(product_feed, "fetch_id").select("crawl_id", "fetched_at")))
+    runs = crawl_runs.select("crawl_id", "feed", "started_at")
+    late = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("fetched_at")) > late_after_hours * 3_600_000_000
+    per_run = landed.join(runs, "crawl_id").groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"), F.count(F.when(late, 1)).alias("late_pages"))
+    out = runs.join(per_run, "crawl_id", "left")
+    span = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("last_fetched_at")).cast("double") / 3.6e9
+    return out.select("crawl_id", "feed", F.coalesce("pages", F.lit(0)).alias("pages"), "first_fetched_at",
+                      "last_fetched_at", span.alias("span_hours"),
+                      F.coalesce("late_pages", F.lit(0)).alias("late_pages"))

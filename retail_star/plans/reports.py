@@ -217,3 +217,22 @@ def store_hourly_revenue(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     return h.groupBy("store_id", hour_start("sold_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("tickets"), money_sum(F.col("total_paid")).alias("revenue"),
         F.sum("units").cast("bigint").alias("units"))
+
+
+def store_weekly_revenue(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per store and calendar week (Monday start): sales, revenue and change against the week before.
+
+    ``previous_revenue`` is the same store's revenue in the immediately
+    preceding week, NULL when it had no sale then. The window runs per store
+    over its weeks only.
+    """
+    h = _headers(tickets, lines)
+    day = sale_date("sold_at")
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    weekly = h.groupBy("store_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("tickets"), money_sum(F.col("total_paid")).alias("revenue"))
+    order = Window.partitionBy("store_id").orderBy("week_start")
+    prev_week, prev_revenue = F.lag("week_start").over(order), F.lag("revenue").over(order)
+    previous = F.when(F.date_diff("week_start", prev_week) == 7, prev_revenue)
+    return weekly.select("store_id", "week_start", "tickets", "revenue", previous.alias("previous_revenue"),
+                         (F.col("revenue") - previous).cast("decimal(38,2)").alias("change"))
