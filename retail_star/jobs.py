@@ -6,9 +6,11 @@ write it under the session's shared folder and return the table as read back,
 which also cuts the lineage for whatever runs next.
 
 Jobs that need a store run and a product run use the latest runs (by
-started_at, then crawl_id) whose dimensions have rows; simulation uses the
-documented workload of 500,000 sales by 50,000 customers, anchored at the
-later start time of those runs.
+started_at, then crawl_id) whose dimensions have rows. Simulation generates
+at least the documented workload of 500,000 sales by 50,000 customers, and as
+many sales and customers as the recorded tables hold when they hold more, so
+the simulated volume follows the data; it is anchored at the later start time
+of the runs used.
 """
 
 from __future__ import annotations
@@ -342,13 +344,23 @@ def latest_ready_runs(store_dims: DataFrame, product_dims: DataFrame) -> tuple[i
     return s_id, p_id, (max(times).isoformat(sep=" ") if times else None)
 
 
+def simulation_params(spark: SparkSession, root: str, anchor: str | None) -> SIM.SimulationParams:
+    """The documented workload, grown to the recorded number of sales and customers when larger."""
+    (t,) = _tables(spark, root, "tickets")
+    recorded = t.agg(F.count_distinct("ticket_id").alias("sales"),
+                     F.count_distinct("customer_id").alias("customers")).first()
+    base = SIM.SimulationParams()
+    params = replace(base, num_tickets=max(base.num_tickets, recorded["sales"]),
+                     num_customers=max(base.num_customers, recorded["customers"]))
+    return params if anchor is None else replace(params, anchor=anchor)
+
+
 def _simulation_inputs(spark, root):
     s_dims, p_dims = _store_dims(spark, root), _product_dims(spark, root)
     s_id, p_id, anchor = latest_ready_runs(s_dims, p_dims)
     stores = s_dims.where(F.col("crawl_id") == F.lit(s_id))
     products = p_dims.where(F.col("crawl_id") == F.lit(p_id))
-    params = SIM.SimulationParams() if anchor is None else replace(SIM.SimulationParams(), anchor=anchor)
-    return stores, products, params
+    return stores, products, simulation_params(spark, root, anchor)
 
 
 def _simulated(spark, root):
@@ -392,8 +404,7 @@ def simulate_facts_over_catalogue(spark, root):
     s_dims, p_dims = _store_dims(spark, root), _product_dims(spark, root)
     directory, catalogue = H.store_directory(s_dims), H.product_catalogue(p_dims)
     _, _, anchor = latest_ready_runs(s_dims, p_dims)
-    params = SIM.SimulationParams() if anchor is None else replace(SIM.SimulationParams(), anchor=anchor)
-    fact_t, fact_i = SIM.simulate_facts(spark, directory, catalogue, params)
+    fact_t, fact_i = SIM.simulate_facts(spark, directory, catalogue, simulation_params(spark, root, anchor))
     materialize(spark, fact_i, "simulated_catalogue_items")
     return materialize(spark, fact_t, "simulated_catalogue_tickets")
 
