@@ -36,9 +36,6 @@ LIST_PATH = {STORES: "$.data.finalResult", PRODUCTS: "$.items"}
 # Columns that identify one feed of a run.
 FEED_KEYS = {STORES: ["crawl_id"], PRODUCTS: ["crawl_id", "category"]}
 
-PAGE_COLUMNS = ["fetch_id", "crawl_id", "category", "page", "status", "fetched_at"]
-
-
 def feeds(crawl_runs: DataFrame, feed: str) -> DataFrame:
     """One row per feed of the runs of one kind.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_star.functions.draws import uniform_unit
-from retail_star.functions.sales import hour_start, money_sum, priced_amount, sale_date
+from retail_star.functions.sales import money_sum, priced_amount, sale_date
 from retail_star.operators import sales as S
 from retail_star.operators.asof import asof_join, validity_intervals
 from retail_star.operators.dedup import last_by
@@ -211,14 +211,6 @@ def price_deviation_lines(tickets: DataFrame, lines: DataFrame, product_dims: Da
                     (F.col("price") - F.col("catalogue_price")).cast("decimal(19,2)").alias("deviation")))
 
 
-def store_hourly_revenue(tickets: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per (store, sale hour): sales with at least one line, their revenue and units."""
-    h = _headers(tickets, lines).where(F.col("line_count") > 0)
-    return h.groupBy("store_id", hour_start("sold_at").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("tickets"), money_sum(F.col("total_paid")).alias("revenue"),
-        F.sum("units").cast("bigint").alias("units"))
-
-
 def store_weekly_revenue(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     """Per store and calendar week (Monday start): sales, revenue and change against the week before.
 

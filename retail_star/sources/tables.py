@@ -41,15 +41,6 @@ SCHEMAS = {
     "ticket_lines": TICKET_LINES,
 }
 
-# The key that identifies a row; rows sharing it are identical re-sent copies.
-COPY_KEYS = {
-    "store_feed": "fetch_id",
-    "product_feed": "fetch_id",
-    "tickets": "ticket_id",
-    "ticket_lines": "line_id",
-}
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
