@@ -6,6 +6,7 @@ from retail_star.plans import dimensions as D
 
 from feeds_builder import crawl_runs, product_feed, store_feed
 
+# Made-up landed pages for these tests, several of them deliberately broken.
 STORE_PAGES = [
     (0, 200, '{"data":{"finalResult":[{"data":{"id":101,"title":"فروشگاه یک","lat":35.75,"long":51.5,'
              '"vendor_type":"market"}},{"data":{"id":102,"title":"Shop B","lat":"35.5","long":51.25}},{}]}}'),
