@@ -4,10 +4,10 @@ Pages may land late, out of order or twice, and a late page can end its feed
 and take back rows emitted before. Each micro-batch therefore:
 
 1. parses its responses into narrow page records (no bodies) and logs them
-   under ``<state>/pages/batch_id=<n>``;
-2. re-derives the dimensions of only the runs it touched, from all logged
-   records of those runs, with the same stop rules and keep-first as the
-   batch build;
+   under ``<state>/pages/batch_id=<n>/crawl_id=<run>``;
+2. re-derives the dimensions of only the runs it touched (a short list of
+   run ids), reading just those runs' logged records through partition
+   pruning, with the same stop rules and keep-first as the batch build;
 3. logs those runs' rows under ``<state>/dims/batch_id=<n>`` together with one
    marker row per touched run, so a run whose dimension became empty is
    replaced too.
@@ -43,14 +43,17 @@ def _apply_batch(spark: SparkSession, crawl_runs: DataFrame, state: str, feed: s
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         records = P.parse_pages(P.select_pages(batch, crawl_runs, feed), feed)
-        records.write.mode("overwrite").parquet(f"{pages_log}/batch_id={batch_id}")
-        logged = spark.read.parquet(pages_log).drop("batch_id")
-        touched = records.select("crawl_id").distinct()
-        mine = (logged.join(touched, "crawl_id", "left_semi")
-                .repartition(*keys).dropDuplicates([*keys, "page", "fetch_id"]))
+        # The log is partitioned by run, so re-deriving the touched runs reads only their pages.
+        records.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{pages_log}/batch_id={batch_id}")
+        touched = [r["crawl_id"] for r in
+                   spark.read.parquet(f"{pages_log}/batch_id={batch_id}").select("crawl_id").distinct().collect()]
+        if not touched:
+            return
+        logged = spark.read.parquet(pages_log).where(F.col("crawl_id").isin(touched)).drop("batch_id")
+        mine = logged.repartition(*keys).dropDuplicates([*keys, "page", "fetch_id"])
         kept = P.kept_elements(mine, feed)
         dims = BUILD[feed](kept).select(*DIM_COLUMNS[feed]).withColumn("_marker", F.lit(False))
-        markers = touched.select("crawl_id", F.lit(True).alias("_marker"))
+        markers = spark.createDataFrame([(c, True) for c in touched], "crawl_id bigint, _marker boolean")
         dims_log.write_batch(dims.unionByName(markers, allowMissingColumns=True), batch_id)
 
     return apply

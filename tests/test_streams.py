@@ -1,6 +1,7 @@
 """Streaming jobs fed in arrival chunks, stopped and restarted, end equal to the batch jobs."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from retail_star.plans import dimensions as D
 from retail_star.plans import sales as S
@@ -32,18 +33,20 @@ def _reveal(paths, inbox):
         (inbox / p.name).write_bytes(p.read_bytes())
 
 
-def test_store_dims_stream_survives_a_restart(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("feed, table, build", [("stores", "store_feed", D.dim_stores),
+                                                 ("products", "product_feed", D.dim_products)])
+def test_dims_stream_survives_a_restart(spark, data_dir, tmp_path, feed, table, build):
     root = f"{data_dir}/odd"
-    parts = _land_in_chunks(f"{root}/store_feed.parquet", tmp_path, "fetched_at", 4)
+    parts = _land_in_chunks(f"{root}/{table}.parquet", tmp_path, "fetched_at", 4)
     inbox = tmp_path / "inbox"
     runs = read_table(spark, root, "crawl_runs")
-    state, ckpt = work_path(spark, "sd_state"), work_path(spark, "sd_ckpt")
+    state, ckpt = work_path(spark, f"{feed}_state"), work_path(spark, f"{feed}_ckpt")
     _reveal(parts[:2], inbox)
-    SF.feed_stream_dims(spark, stream_path(spark, str(inbox), "store_feed", 1), runs, state, ckpt, "stores")
+    SF.feed_stream_dims(spark, stream_path(spark, str(inbox), table, 1), runs, state, ckpt, feed)
     _reveal(parts[2:], inbox)
-    SF.feed_stream_dims(spark, stream_path(spark, str(inbox), "store_feed", 1), runs, state, ckpt, "stores")
-    got = SF.current_dims(spark, state, "stores")
-    want = D.dim_stores(read_table(spark, root, "store_feed"), runs)
+    SF.feed_stream_dims(spark, stream_path(spark, str(inbox), table, 1), runs, state, ckpt, feed)
+    got = SF.current_dims(spark, state, feed)
+    want = build(read_table(spark, root, table), runs)
     assert normalized(got.collect()) == normalized(want.collect())
 
 
