@@ -4,13 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from retail_star.plans import dimensions as D
+from retail_star.plans.oracles import load_oracles
 from retail_star.plans import sales as S
 from retail_star.session import work_path
 from retail_star.sources.tables import read_table, stream_path
 from retail_star.streaming import feeds as SF
 from retail_star.streaming import sales as SS
 
-from oracle_compare import normalized
+from oracle_compare import compare, normalized
 
 
 def _land_in_chunks(src: str, folder, order_by: str, chunks: int) -> list:
@@ -70,3 +71,20 @@ def test_ticket_totals_and_dedup_streams_survive_a_restart(spark, data_dir, tmp_
     got_once = SS.read_deduplicated_headers(spark, once)
     assert got_once.count() == want_once.count()
     assert normalized(got_once.collect()) == normalized(want_once.collect())
+
+
+def test_store_hour_revenue_stream_survives_a_restart(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    (tmp_path / "l").mkdir()
+    (tmp_path / "t").mkdir()
+    lines = _land_in_chunks(f"{root}/ticket_lines.parquet", tmp_path / "l", "landed_at", 2)
+    heads = _land_in_chunks(f"{root}/tickets.parquet", tmp_path / "t", "landed_at", 2)
+    l_in, t_in = tmp_path / "l_in", tmp_path / "t_in"
+    table, ckpt = work_path(spark, "hours"), work_path(spark, "hours_ck")
+    for i in range(2):
+        _reveal(lines[i:i + 1], l_in)
+        _reveal(heads[i:i + 1], t_in)
+        SS.store_hourly_revenue_stream(stream_path(spark, str(t_in), "tickets", 1),
+                                       stream_path(spark, str(l_in), "ticket_lines", 1), table, ckpt)
+    got = SS.current_store_hourly_revenue(spark, table)
+    assert compare(got, root, load_oracles()["store_hourly_revenue_stream"]) == []
