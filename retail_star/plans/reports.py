@@ -64,11 +64,10 @@ def category_revenue(tickets: DataFrame, lines: DataFrame, catalogue: DataFrame)
 def basket_size_distribution(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     """How many sales have each number of distinct lines, and their share of all sales."""
     h = _headers(tickets, lines)
-    hist = h.groupBy("line_count").agg(F.count(F.lit(1)).alias("tickets"))
-    # One row per distinct basket size reaches this window.
-    total = F.sum("tickets").over(Window.partitionBy())
+    hist = h.groupBy("line_count").agg(F.count(F.lit(1)).alias("tickets")).cache()
+    total = hist.agg(F.sum("tickets")).first()[0] or 0
     return hist.select(F.col("line_count").cast("bigint"), "tickets",
-                       (F.col("tickets") / total).cast("double").alias("share"))
+                       (F.col("tickets") / F.lit(total)).cast("double").alias("share"))
 
 
 def hourly_sales_profile(tickets: DataFrame, lines: DataFrame) -> DataFrame:
@@ -128,11 +127,9 @@ def heavy_hitter_products_approx(lines: DataFrame, phi: float = 0.01) -> DataFra
     row per product; the counts are exact, well inside the allowed error.
     """
     d = S.distinct_lines(lines).where(F.col("product_id").isNotNull())
-    counts = d.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    # One row per product reaches this window.
-    total = F.sum("est_lines").over(Window.partitionBy())
-    return (counts.withColumn("_n", total).where(F.col("est_lines") >= F.lit(phi) * F.col("_n"))
-            .select("product_id", "est_lines"))
+    counts = d.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")).cache()
+    total = counts.agg(F.sum("est_lines")).first()[0] or 0
+    return counts.where(F.col("est_lines") >= F.lit(phi * total)).select("product_id", "est_lines")
 
 
 def ticket_audit_sample(tickets: DataFrame, fraction: float, seed: int) -> DataFrame:
