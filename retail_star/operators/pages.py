@@ -48,9 +48,9 @@ def feeds(crawl_runs: DataFrame, feed: str) -> DataFrame:
     if feed == STORES:
         return runs.select(*base, F.lit(None).cast("string").alias("category"),
                            F.lit(0).alias("category_rank"))
-    listed = runs.select(*base, F.posexplode("categories").alias("pos", "category"))
-    return (listed.groupBy(*base, "category")
-            .agg((F.min("pos") + 1).cast("int").alias("category_rank")))
+    listed = runs.select(*base, "categories", F.explode(F.array_distinct("categories")).alias("category"))
+    return listed.select(*base, "category",
+                         F.array_position("categories", F.col("category")).cast("int").alias("category_rank"))
 
 
 def select_pages(feed_rows: DataFrame, crawl_runs: DataFrame, feed: str) -> DataFrame:
