@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_star.session import cut_lineage
+
 _ROW_BITS = 33
 
 
@@ -28,7 +30,7 @@ def dense_ids(df: DataFrame, order_by: list[Column | str], id_col: str, start: i
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    fixed = ordered.checkpoint(eager=True)
+    fixed = cut_lineage(ordered)
     tagged = (fixed.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
               .withColumn("_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))

@@ -17,6 +17,7 @@ from retail_star.operators import sales as S
 from retail_star.operators.asof import asof_join, validity_intervals
 from retail_star.operators.dedup import last_by
 from retail_star.operators.joins import broadcast_if_small
+from retail_star.session import cut_lineage
 
 
 def _headers(tickets: DataFrame, lines: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def product_pair_affinity(tickets: DataFrame, lines: DataFrame, min_tickets: int
     l = S.lines_having_header(S.distinct_lines(lines), S.distinct_tickets(tickets))
     # Read the line table once: the baskets feed the support count and both sides
     # of the pairing, and keep their ticket_id partitioning through the checkpoint.
-    baskets = l.where(F.col("product_id").isNotNull()).select("ticket_id", "product_id").distinct().checkpoint()
+    baskets = cut_lineage(l.where(F.col("product_id").isNotNull()).select("ticket_id", "product_id").distinct())
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = broadcast_if_small(support.where(F.col("n") >= min_tickets))
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")

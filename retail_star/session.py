@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Variant parsing must accept duplicate object
 # keys (last one wins), as ordinary JSON decoders do.
@@ -56,12 +56,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="retail-star-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="retail-star-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one job's output."""
     return f"{checkpoint_root(spark)}/work/{name}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder (eagerly) and return the checkpointed frame.
+
+    Later stages then read the saved rows instead of recomputing them, and the
+    saved partitioning is kept.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
