@@ -320,6 +320,11 @@ def store_weekly_revenue(spark, root):
     return R.store_weekly_revenue(t, l)
 
 
+def store_visit_gaps(spark, root):
+    (t,) = _tables(spark, root, "tickets")
+    return R.store_visit_gaps(t)
+
+
 def feed_landing_latency(spark, root):
     sf, pf, cr = _tables(spark, root, "store_feed", "product_feed", "crawl_runs")
     return D.feed_landing_latency(sf, pf, cr)

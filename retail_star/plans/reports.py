@@ -226,3 +226,24 @@ def store_weekly_revenue(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     previous = F.when(F.date_diff("week_start", prev_week) == 7, prev_revenue)
     return weekly.select("store_id", "week_start", "tickets", "revenue", previous.alias("previous_revenue"),
                          (F.col("revenue") - previous).cast("decimal(38,2)").alias("change"))
+
+
+def store_visit_gaps(tickets: DataFrame) -> DataFrame:
+    """Per store and returning customer: visits, first and last sale, mean gap and days since the last sale.
+
+    The mean of consecutive gaps telescopes to (last - first) / (visits - 1), so
+    the whole report is plain aggregates combined map-side; a very frequent
+    account never becomes one sorted window group. ``days_since_last`` is
+    measured to the latest sale in the data.
+    """
+    t = S.distinct_tickets(tickets).where(F.col("store_id").isNotNull() & F.col("customer_id").isNotNull())
+    end = t.agg(F.max("sold_at")).first()[0]
+    per_pair = t.groupBy("store_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.min("sold_at").alias("first_purchase"),
+        F.max("sold_at").alias("last_purchase"))
+    day_us = 86_400_000_000
+    span = F.timestamp_diff("MICROSECOND", F.col("first_purchase"), F.col("last_purchase")).cast("double")
+    since = F.timestamp_diff("MICROSECOND", F.col("last_purchase"), F.lit(end).cast("timestamp_ntz")).cast("double")
+    return per_pair.where(F.col("visits") >= 2).select(
+        "store_id", "customer_id", "visits", "first_purchase", "last_purchase",
+        (span / day_us / (F.col("visits") - 1)).alias("avg_gap_days"), (since / day_us).alias("days_since_last"))
