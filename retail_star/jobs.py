@@ -320,6 +320,11 @@ def store_weekly_revenue(spark, root):
     return R.store_weekly_revenue(t, l)
 
 
+def price_change_impact(spark, root):
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    return R.price_change_impact(t, l, H.product_price_history(_product_dims(spark, root)))
+
+
 def store_visit_gaps(spark, root):
     (t,) = _tables(spark, root, "tickets")
     return R.store_visit_gaps(t)

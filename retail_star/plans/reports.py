@@ -247,3 +247,35 @@ def store_visit_gaps(tickets: DataFrame) -> DataFrame:
     return per_pair.where(F.col("visits") >= 2).select(
         "store_id", "customer_id", "visits", "first_purchase", "last_purchase",
         (span / day_us / (F.col("visits") - 1)).alias("avg_gap_days"), (since / day_us).alias("days_since_last"))
+
+
+def price_change_impact(tickets: DataFrame, lines: DataFrame, price_changes: DataFrame,
+                        window_days: int = 7) -> DataFrame:
+    """Units and lines of a product sold in the days before and after each catalogue price change.
+
+    ``price_changes`` has productId, crawl_id, observed_at, price and
+    previous_price (first appearances, with no previous price, are skipped).
+    Each change's window [observed_at - n days, observed_at + n days) is cut
+    into the calendar days it touches, and sale lines join on (product, day)
+    with the exact time check inside the day, so a line only meets the changes
+    whose windows cover its day.
+    """
+    changes = price_changes.where(F.col("previous_price").isNotNull())
+    span = F.make_dt_interval(F.lit(window_days), F.lit(0), F.lit(0), F.lit(0))
+    start, end = F.col("observed_at") - span, F.col("observed_at") + span
+    days = changes.withColumn("_day", F.explode(F.sequence(start.cast("date"), end.cast("date"))))
+    sold = S.lines_with_header(S.distinct_lines(lines), S.distinct_tickets(tickets), ["sold_at"]).where(
+        F.col("product_id").isNotNull()).select("product_id", "sold_at", "quantity",
+                                                 F.col("sold_at").cast("date").alias("_day"))
+    cond = ((sold["product_id"] == days["productId"]) & (sold["_day"] == days["_day"])
+            & (sold["sold_at"] >= days["observed_at"] - span) & (sold["sold_at"] < days["observed_at"] + span))
+    matched = sold.join(days, cond).select("productId", "crawl_id", "sold_at", "quantity", "observed_at")
+    before = F.col("sold_at") < F.col("observed_at")
+    counted = matched.groupBy("productId", "crawl_id").agg(
+        F.sum(F.when(before, F.col("quantity"))).alias("units_before"),
+        F.sum(F.when(~before, F.col("quantity"))).alias("units_after"),
+        F.count(F.when(before, 1)).alias("lines_before"), F.count(F.when(~before, 1)).alias("lines_after"))
+    out = changes.join(counted, ["productId", "crawl_id"], "left")
+    return out.select("productId", "crawl_id", "observed_at", "previous_price", "price",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                        for c in ["units_before", "units_after", "lines_before", "lines_after"]])
