@@ -53,17 +53,18 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
-def _store_dims(spark: SparkSession, root: str) -> DataFrame:
-    """Every store run's dimension with started_at, written once."""
+def _store_dims(spark: SparkSession, root: str, written: bool = True) -> DataFrame:
+    """Every store run's dimension with started_at; written once when the caller reuses it."""
     sf, cr = _tables(spark, root, "store_feed", "crawl_runs")
-    kept = D.P.kept_store_elements(sf, cr)
-    return materialize(spark, D.dim_stores_from_elements(kept), "store_dims")
+    dims = D.dim_stores_from_elements(D.P.kept_store_elements(sf, cr))
+    return materialize(spark, dims, "store_dims") if written else dims
 
 
-def _product_dims(spark: SparkSession, root: str) -> DataFrame:
+def _product_dims(spark: SparkSession, root: str, written: bool = True) -> DataFrame:
+    """Every product run's dimension with started_at; written once when the caller reuses it."""
     pf, cr = _tables(spark, root, "product_feed", "crawl_runs")
-    kept = D.P.kept_product_elements(pf, cr)
-    return materialize(spark, D.dim_products_from_elements(kept), "product_dims")
+    dims = D.dim_products_from_elements(D.P.kept_product_elements(pf, cr))
+    return materialize(spark, dims, "product_dims") if written else dims
 
 
 def landed_page_scan(spark, root):
@@ -147,19 +148,19 @@ def product_catalog_upsert(spark, root):
 
 
 def store_history_scd2(spark, root):
-    return materialize(spark, H.store_history_scd2(_store_dims(spark, root)), "store_history")
+    return materialize(spark, H.store_history_scd2(_store_dims(spark, root, written=False)), "store_history")
 
 
 def product_price_history(spark, root):
-    return H.product_price_history(_product_dims(spark, root))
+    return H.product_price_history(_product_dims(spark, root, written=False))
 
 
 def _directory(spark, root) -> DataFrame:
-    return H.store_directory(_store_dims(spark, root))
+    return H.store_directory(_store_dims(spark, root, written=False))
 
 
 def _catalogue(spark, root) -> DataFrame:
-    return H.product_catalogue(_product_dims(spark, root))
+    return H.product_catalogue(_product_dims(spark, root, written=False))
 
 
 # ---------------------------------------------------------------- recorded sales
@@ -227,12 +228,12 @@ def late_arrivals(spark, root):
 
 def unknown_store_tickets(spark, root):
     (t,) = _tables(spark, root, "tickets")
-    return S.unknown_store_tickets(t, _store_dims(spark, root))
+    return S.unknown_store_tickets(t, _store_dims(spark, root, written=False))
 
 
 def unknown_product_lines(spark, root):
     (l,) = _tables(spark, root, "ticket_lines")
-    return S.unknown_product_lines(l, _product_dims(spark, root))
+    return S.unknown_product_lines(l, _product_dims(spark, root, written=False))
 
 
 def pos_fact_reconciliation(spark, root):
@@ -297,7 +298,7 @@ def product_pair_affinity(spark, root):
 
 def price_deviation_lines(spark, root):
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    return R.price_deviation_lines(t, l, _product_dims(spark, root))
+    return R.price_deviation_lines(t, l, _product_dims(spark, root, written=False))
 
 
 def heavy_hitter_products_approx(spark, root):
@@ -322,7 +323,7 @@ def store_weekly_revenue(spark, root):
 
 def price_change_impact(spark, root):
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    return R.price_change_impact(t, l, H.product_price_history(_product_dims(spark, root)))
+    return R.price_change_impact(t, l, H.product_price_history(_product_dims(spark, root, written=False)))
 
 
 def store_visit_gaps(spark, root):
