@@ -3,10 +3,10 @@
 A *feed* is what one crawl run read in order: the whole store list of a store
 run, or one requested category of a product run. Pages are read from 0 up to
 the run's budget, and reading stops at the first page that is missing or
-failed, or at the first malformed element before it. The reference behaviour
-is a sequential loop with ``break``; here every stop is a position
-``(page, pos)`` and a feed keeps what lies before its smallest stop, so the
-whole computation is set-based:
+failed, or at the first malformed element before it. Read page by page that
+is a sequential loop; here every stop is a position ``(page, pos)`` and a feed
+keeps what lies before its smallest stop, so the whole computation is
+set-based:
 
 1. ``select_pages``   joins responses to their runs' feeds (budget, category).
 2. ``parse_pages``    parses each body once, per row, into a narrow page record

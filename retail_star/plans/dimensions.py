@@ -50,7 +50,11 @@ def product_winners(kept: DataFrame) -> DataFrame:
 
 
 def dim_products_from_elements(kept: DataFrame) -> DataFrame:
-    """Winners with an id and a price; the filter follows the keep-first, as the crawler did."""
+    """Winners with an id and a price.
+
+    The filter follows the keep-first, so a product whose first listing lacks a
+    price is dropped even when a later listing has one.
+    """
     winners = product_winners(kept)
     return (winners.where(F.col("productId").isNotNull() & F.col("has_price"))
             .select(*PRODUCT_DIM_COLUMNS, "started_at"))
