@@ -73,3 +73,29 @@ def test_sample_dimension_reaches_every_row_evenly(spark, dims):
     sample = SIM.sample_dimension(spark, stores, 8000, seed=3)
     shares = [r["count"] / 8000 for r in sample.groupBy("storeId").count().collect()]
     assert len(shares) == 4 and all(abs(s - 0.25) < 0.03 for s in shares)
+
+
+def test_pinned_rows_for_fixed_parameters(spark):
+    """Regression pin: these rows change only if the keyed draws change."""
+    import datetime as dt
+    from decimal import Decimal
+
+    stores = spark.createDataFrame([("101", "Shop A", 35.75, 51.5), ("102", "Shop B", 35.5, 51.25),
+                                    (None, None, None, None)], "storeId string, storeName string, lat double, lon double")
+    products = spark.createDataFrame([("1", 12000.0), ("3", 0.0), ("4", 8500.0), ("5", 9000.5)],
+                                     "productId string, price double").withColumn(
+        "price", F.col("price").cast("decimal(18,2)"))
+    params = SIM.SimulationParams(num_tickets=3, num_customers=500, seed=42, anchor="2024-03-01 12:00:30")
+    t, i = SIM.simulate_facts(spark, stores, products, params)
+    assert [tuple(r) for r in t.orderBy("ticketId").collect()] == [
+        (1, 424, "102", "Shop B", 35.5, 51.25, dt.datetime(2024, 1, 27, 18, 47, 30), 6, Decimal("130004.00")),
+        (2, 8, "101", "Shop A", 35.75, 51.5, dt.datetime(2024, 2, 2, 10, 28, 30), 4, Decimal("123504.50")),
+        (3, 426, "102", "Shop B", 35.5, 51.25, dt.datetime(2024, 2, 28, 6, 47, 30), 7, Decimal("103000.50")),
+    ]
+    first = [tuple(r) for r in i.orderBy("ticketItemId").limit(3).collect()]
+    assert first == [
+        (1, 1, 424, dt.datetime(2024, 1, 27, 18, 47, 30), "1", 2, Decimal("12000.00"), Decimal("24000.00")),
+        (2, 1, 424, dt.datetime(2024, 1, 27, 18, 47, 30), "5", 1, Decimal("9000.50"), Decimal("9000.50")),
+        (3, 1, 424, dt.datetime(2024, 1, 27, 18, 47, 30), "3", 5, Decimal("0.00"), Decimal("0.00")),
+    ]
+    assert i.count() == 17
