@@ -68,69 +68,83 @@ def _product_dims(spark: SparkSession, root: str, written: bool = True) -> DataF
 
 
 def landed_page_scan(spark, root):
+    """Every distinct landed response of both feeds with is_json, list_length and failed."""
     sf, pf = _tables(spark, root, "store_feed", "product_feed")
     return D.landed_page_scan(sf, pf)
 
 
 def select_pages(spark, root):
+    """Responses each run asked for: pages within its budget and, for product runs, requested categories."""
     sf, pf, cr = _tables(spark, root, "store_feed", "product_feed", "crawl_runs")
     return D.selected_pages(sf, pf, cr)
 
 
 def feed_stop_report(spark, root):
+    """Per feed of every run: where reading stops, why, and how many pages and elements it kept."""
     sf, pf, cr = _tables(spark, root, "store_feed", "product_feed", "crawl_runs")
     return D.feed_stop_report(sf, pf, cr)
 
 
 def store_page_elements(spark, root):
+    """Kept store elements in arrival order, before de-duplication."""
     sf, cr = _tables(spark, root, "store_feed", "crawl_runs")
     return D.store_page_elements(sf, cr)
 
 
 def product_page_elements(spark, root):
+    """Kept product elements with their requested category, before de-duplication."""
     pf, cr = _tables(spark, root, "product_feed", "crawl_runs")
     return D.product_page_elements(pf, cr)
 
 
 def dim_stores_build(spark, root):
+    """The store dimension of every store run, written as a table."""
     return _store_dims(spark, root).select(*D.STORE_DIM_COLUMNS)
 
 
 def dim_products_build(spark, root):
+    """The product dimension of every product run, written as a table."""
     return _product_dims(spark, root).select(*D.PRODUCT_DIM_COLUMNS)
 
 
 def products_incomplete(spark, root):
+    """Product winners dropped for a missing id or price, written apart for audit."""
     pf, cr = _tables(spark, root, "product_feed", "crawl_runs")
     return materialize(spark, D.products_incomplete(pf, cr), "products_incomplete")
 
 
 def price_coercion(spark, root):
+    """Every distinct raw price value of the product pages and the price it becomes."""
     (pf,) = _tables(spark, root, "product_feed")
     return D.price_coercion(pf)
 
 
 def product_multi_category(spark, root):
+    """Products a run listed under several requested categories, with the winning one."""
     pf, cr = _tables(spark, root, "product_feed", "crawl_runs")
     return D.product_multi_category(pf, cr)
 
 
 def store_first_seen(spark, root):
+    """The first sighting of every store across all store runs."""
     sf, cr = _tables(spark, root, "store_feed", "crawl_runs")
     return D.store_first_seen(sf, cr)
 
 
 def dimension_readiness(spark, root):
+    """Per run: dimension rows and whether facts may be built on it."""
     sf, pf, cr = _tables(spark, root, "store_feed", "product_feed", "crawl_runs")
     return D.dimension_readiness(sf, pf, cr)
 
 
 def load_counts(spark, root):
+    """Per run: pages landed and used, elements kept, distinct ids and dimension rows."""
     sf, pf, cr = _tables(spark, root, "store_feed", "product_feed", "crawl_runs")
     return D.load_counts(sf, pf, cr)
 
 
 def store_coordinate_check(spark, root):
+    """Store dimension rows with missing, impossible or 0/0 coordinates."""
     sf, cr = _tables(spark, root, "store_feed", "crawl_runs")
     return D.store_coordinate_check(sf, cr)
 
@@ -138,20 +152,24 @@ def store_coordinate_check(spark, root):
 # ---------------------------------------------------------------- across runs
 
 def store_directory_upsert(spark, root):
+    """All store runs upserted into a versioned directory; the latest run wins per store."""
     dims = _store_dims(spark, root)
     return H.upsert_store_directory(spark, work_path(spark, "store_directory"), dims)
 
 
 def product_catalog_upsert(spark, root):
+    """All product runs upserted into a versioned catalogue; the latest run wins per product."""
     dims = _product_dims(spark, root)
     return H.upsert_product_catalogue(spark, work_path(spark, "product_catalogue"), dims)
 
 
 def store_history_scd2(spark, root):
+    """Every version of each store's attributes as validity intervals, written as a table."""
     return materialize(spark, H.store_history_scd2(_store_dims(spark, root, written=False)), "store_history")
 
 
 def product_price_history(spark, root):
+    """Each product's first price and every change between the runs that list it."""
     return H.product_price_history(_product_dims(spark, root, written=False))
 
 
@@ -166,77 +184,92 @@ def _catalogue(spark, root) -> DataFrame:
 # ---------------------------------------------------------------- recorded sales
 
 def ticket_dedup(spark, root):
+    """Each sale header once, written as a table."""
     (t,) = _tables(spark, root, "tickets")
     return materialize(spark, S.ticket_dedup(t), "tickets_distinct")
 
 
 def line_dedup(spark, root):
+    """Each sale line once, written as a table."""
     (l,) = _tables(spark, root, "ticket_lines")
     return materialize(spark, S.line_dedup(l), "lines_distinct")
 
 
 def line_amount(spark, root):
+    """Every distinct line with price x quantity."""
     (l,) = _tables(spark, root, "ticket_lines")
     return S.line_amounts(l)
 
 
 def ticket_totals(spark, root):
+    """Amount paid and line count per ticket id that has lines."""
     (l,) = _tables(spark, root, "ticket_lines")
     return S.ticket_totals(l)
 
 
 def attach_ticket_totals(spark, root):
+    """Every header with its line count and total, zero without lines."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return S.attach_ticket_totals(t, l)
 
 
 def dense_line_ids(spark, root):
+    """Gapless line numbers 1..N in (ticket_id, line_id) order."""
     (l,) = _tables(spark, root, "ticket_lines")
     return S.dense_line_ids(l)
 
 
 def format_datetime(spark, root):
+    """Each header's sale time as 'YYYY-MM-DD HH:MM:SS' text."""
     (t,) = _tables(spark, root, "tickets")
     return S.format_sale_times(t)
 
 
 def pos_fact_ticket_items(spark, root):
+    """The line fact from recorded sales (lines without a header are written apart)."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     materialize(spark, S.orphan_lines(t, l), "fact_ticket_items_quarantine")
     return materialize(spark, S.pos_fact_ticket_items(t, l), "fact_ticket_items")
 
 
 def pos_fact_tickets(spark, root):
+    """The header fact with current store attributes, line counts and totals."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return materialize(spark, S.pos_fact_tickets(t, l, _directory(spark, root)), "fact_tickets")
 
 
 def orphan_lines_quarantine(spark, root):
+    """Distinct lines whose header never arrived, written apart for replay."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return materialize(spark, S.orphan_lines(t, l), "orphan_lines")
 
 
 def tickets_without_lines(spark, root):
+    """Headers with no line rows."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return S.tickets_without_lines(t, l)
 
 
 def late_arrivals(spark, root):
+    """Per sale date and table: rows, rows over a day late and the largest delay."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return S.late_arrivals(t, l)
 
 
 def unknown_store_tickets(spark, root):
+    """Headers whose store is missing or never listed by a store run."""
     (t,) = _tables(spark, root, "tickets")
     return S.unknown_store_tickets(t, _store_dims(spark, root, written=False))
 
 
 def unknown_product_lines(spark, root):
+    """Lines whose product is missing or in no product run's dimension."""
     (l,) = _tables(spark, root, "ticket_lines")
     return S.unknown_product_lines(l, _product_dims(spark, root, written=False))
 
 
 def pos_fact_reconciliation(spark, root):
+    """Checks that the facts lost, invented or mispriced nothing against the raw rows."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     fact_t = materialize(spark, S.pos_fact_tickets(t, l, _directory(spark, root)), "fact_tickets")
     fact_i = materialize(spark, S.pos_fact_ticket_items(t, l), "fact_ticket_items")
@@ -247,91 +280,109 @@ def pos_fact_reconciliation(spark, root):
 # ---------------------------------------------------------------- reports
 
 def daily_store_revenue(spark, root):
+    """Sales, lines, customers and revenue per store and sale date."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.daily_store_revenue(t, l)
 
 
 def top_products_by_revenue(spark, root):
+    """The hundred products with the most revenue."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.top_products_by_revenue(t, l, TOP_K)
 
 
 def category_revenue(spark, root):
+    """Lines, units and revenue per current catalogue category."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.category_revenue(t, l, _catalogue(spark, root))
 
 
 def basket_size_distribution(spark, root):
+    """How many sales have each number of lines, and their share."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.basket_size_distribution(t, l)
 
 
 def hourly_sales_profile(spark, root):
+    """Sales, revenue and average ticket per hour of day."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.hourly_sales_profile(t, l)
 
 
 def customer_purchase_summary(spark, root):
+    """Per customer: sales, spend, stores used, first and last purchase."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.customer_purchase_summary(t, l)
 
 
 def store_customer_retention(spark, root):
+    """Per store: customers and how many bought there at least twice."""
     (t,) = _tables(spark, root, "tickets")
     return R.store_customer_retention(t)
 
 
 def store_ticket_value_quantiles_approx(spark, root):
+    """Per store: ticket count and approximate p50, p90, p99 ticket values."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.store_ticket_value_quantiles_approx(t, l)
 
 
 def distinct_customers_approx(spark, root):
+    """Per store and day: sales and an estimate of distinct customers."""
     (t,) = _tables(spark, root, "tickets")
     return R.distinct_customers_approx(t)
 
 
 def product_pair_affinity(spark, root):
+    """Product pairs bought together in at least fifty sales."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.product_pair_affinity(t, l, MIN_PAIR_TICKETS)
 
 
 def price_deviation_lines(spark, root):
+    """Lines charged differently from the catalogue price in force at the sale."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.price_deviation_lines(t, l, _product_dims(spark, root, written=False))
 
 
 def heavy_hitter_products_approx(spark, root):
+    """Products on at least one percent of all lines, with their line counts."""
     (l,) = _tables(spark, root, "ticket_lines")
     return R.heavy_hitter_products_approx(l, HEAVY_HITTER_SHARE)
 
 
 def ticket_audit_sample(spark, root):
+    """A repeatable five percent sample of headers for manual audit."""
     (t,) = _tables(spark, root, "tickets")
     return R.ticket_audit_sample(t, AUDIT_FRACTION, AUDIT_SEED)
 
 
 def store_type_revenue_rollup(spark, root):
+    """Revenue per store, subtotalled per current store type and in total."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.store_type_revenue_rollup(t, l, _directory(spark, root))
 
 
 def store_weekly_revenue(spark, root):
+    """Weekly sales and revenue per store with the change against the week before."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.store_weekly_revenue(t, l)
 
 
 def price_change_impact(spark, root):
+    """Units sold the week before and after each catalogue price change."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     return R.price_change_impact(t, l, H.product_price_history(_product_dims(spark, root, written=False)))
 
 
 def store_visit_gaps(spark, root):
+    """Returning customers per store: visits, mean gap and days since the last sale."""
     (t,) = _tables(spark, root, "tickets")
     return R.store_visit_gaps(t)
 
 
 def feed_landing_latency(spark, root):
+    """Per run: responses landed, first and last landing and landings over a day late."""
     sf, pf, cr = _tables(spark, root, "store_feed", "product_feed", "crawl_runs")
     return D.feed_landing_latency(sf, pf, cr)
 
@@ -381,23 +432,28 @@ def _simulated(spark, root):
 
 
 def simulate_fact_tickets(spark, root):
+    """Simulated headers over the latest ready store and product runs."""
     return _simulated(spark, root)[3]
 
 
 def simulate_fact_ticket_items(spark, root):
+    """Simulated lines over the latest ready store and product runs."""
     return _simulated(spark, root)[4]
 
 
 def expand_lines(spark, root):
+    """Each simulated header repeated once per line it declares."""
     return SIM.expand_lines(_simulated(spark, root)[3])
 
 
 def sample_dimension(spark, root):
+    """Keys 1..n each given one store row drawn uniformly with replacement."""
     stores, _, params, *_ = _simulation_inputs(spark, root)
     return SIM.sample_dimension(spark, stores, params.num_tickets, params.seed)
 
 
 def simulated_fact_invariants(spark, root):
+    """Violations of the rules tying the simulated facts together and to the dimensions."""
     stores, products, params, fact_t, fact_i = _simulated(spark, root)
     fact_t = materialize(spark, fact_t, "simulated_tickets")
     fact_i = materialize(spark, fact_i, "simulated_items")
@@ -405,6 +461,7 @@ def simulated_fact_invariants(spark, root):
 
 
 def simulated_distribution_check(spark, root):
+    """Observed statistics of the simulated draws against their uniform laws."""
     stores, products, params, fact_t, fact_i = _simulated(spark, root)
     fact_t = materialize(spark, fact_t, "simulated_tickets")
     fact_i = materialize(spark, fact_i, "simulated_items")
@@ -412,6 +469,7 @@ def simulated_distribution_check(spark, root):
 
 
 def simulate_facts_over_catalogue(spark, root):
+    """Simulated facts over the merged directory and catalogue; both tables written."""
     s_dims, p_dims = _store_dims(spark, root), _product_dims(spark, root)
     directory, catalogue = H.store_directory(s_dims), H.product_catalogue(p_dims)
     _, _, anchor = latest_ready_runs(s_dims, p_dims)
@@ -423,6 +481,7 @@ def simulate_facts_over_catalogue(spark, root):
 # ---------------------------------------------------------------- publishing
 
 def export_csv(spark, root):
+    """The latest product run's dimension written as BOM-prefixed CSV and read back as text."""
     p_dims = _product_dims(spark, root)
     p_id, _ = latest_run(p_dims)
     run = p_dims.where(F.col("crawl_id") == F.lit(p_id)).select("productId", "name", "price", "category")
@@ -430,6 +489,7 @@ def export_csv(spark, root):
 
 
 def publish_tables(spark, root):
+    """The four tables from recorded sales written as CSV under two roots, with row counts."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     s_dims, p_dims = _store_dims(spark, root), _product_dims(spark, root)
     tables = {
@@ -443,6 +503,7 @@ def publish_tables(spark, root):
 
 
 def star_schema_publish(spark, root):
+    """Dimensions of two runs plus simulated facts written as CSV under two roots."""
     stores, products, params = _simulation_inputs(spark, root)
     roots = [work_path(spark, "star_schema"), work_path(spark, "star_schema")]
     return PB.star_schema_publish(spark, stores, products, roots, params)
@@ -451,6 +512,7 @@ def star_schema_publish(spark, root):
 # ---------------------------------------------------------------- incremental and streaming
 
 def pos_incremental_merge(spark, root):
+    """The line fact merged landing day by landing day, holding lines for late headers."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     merge = LineFactMerge(spark, work_path(spark, "line_fact_merge"))
     merge.apply_all(t, l)
@@ -458,6 +520,7 @@ def pos_incremental_merge(spark, root):
 
 
 def ticket_stream_dedup(spark, root):
+    """Headers read as a stream and passed on exactly once."""
     prepare(spark)
     out, checkpoint = work_path(spark, "tickets_once"), work_path(spark, "tickets_once_checkpoint")
     SS.ticket_stream_dedup(stream_table(spark, root, "tickets"), out, checkpoint)
@@ -465,6 +528,7 @@ def ticket_stream_dedup(spark, root):
 
 
 def ticket_lines_stream_totals(spark, root):
+    """Ticket totals kept current while lines stream in."""
     prepare(spark)
     table, checkpoint = work_path(spark, "ticket_totals_log"), work_path(spark, "ticket_totals_checkpoint")
     SS.ticket_lines_stream_totals(stream_table(spark, root, "ticket_lines"), table, checkpoint)
@@ -472,6 +536,7 @@ def ticket_lines_stream_totals(spark, root):
 
 
 def store_hourly_revenue_stream(spark, root):
+    """Revenue per store and sale hour kept current while headers and lines stream in."""
     prepare(spark)
     table, checkpoint = work_path(spark, "store_hours_log"), work_path(spark, "store_hours_checkpoint")
     SS.store_hourly_revenue_stream(stream_table(spark, root, "tickets"), stream_table(spark, root, "ticket_lines"),
@@ -480,6 +545,7 @@ def store_hourly_revenue_stream(spark, root):
 
 
 def store_feed_stream_dims(spark, root):
+    """Store dimensions maintained while store pages stream in."""
     (cr,) = _tables(spark, root, "crawl_runs")
     state, checkpoint = work_path(spark, "store_dims_stream"), work_path(spark, "store_dims_checkpoint")
     SF.feed_stream_dims(spark, stream_table(spark, root, "store_feed"), cr, state, checkpoint, SF.P.STORES)
@@ -487,6 +553,7 @@ def store_feed_stream_dims(spark, root):
 
 
 def product_feed_stream_dims(spark, root):
+    """Product dimensions maintained while product pages stream in."""
     (cr,) = _tables(spark, root, "crawl_runs")
     state, checkpoint = work_path(spark, "product_dims_stream"), work_path(spark, "product_dims_checkpoint")
     SF.feed_stream_dims(spark, stream_table(spark, root, "product_feed"), cr, state, checkpoint, SF.P.PRODUCTS)
