@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from retail_star.functions.sales import line_amount
 from retail_star.plans.sales import FACT_ITEM_COLUMNS, LINE_COLUMNS
+from retail_star.session import cut_lineage
 from retail_star.sources.tables import TICKET_LINES
 
 HEADER_STATE = "ticket_id bigint, customer_id bigint, sold_at timestamp_ntz"
@@ -108,11 +109,12 @@ class LineFactMerge:
         if not days:
             return
         first, last = min(days), max(days)
-        header_day = tickets.groupBy("ticket_id").agg(
+        # Both aggregates feed three writes; checkpointing them computes each once.
+        header_day = cut_lineage(tickets.groupBy("ticket_id").agg(
             F.min(_landing_day()).alias("_hd"), F.first("customer_id").alias("customer_id"),
-            F.first("sold_at").alias("sold_at"))
-        line_day = lines.groupBy("line_id").agg(
-            F.min(_landing_day()).alias("_ld"), *[F.first(c).alias(c) for c in LINE_COLUMNS if c != "line_id"])
+            F.first("sold_at").alias("sold_at")))
+        line_day = cut_lineage(lines.groupBy("line_id").agg(
+            F.min(_landing_day()).alias("_ld"), *[F.first(c).alias(c) for c in LINE_COLUMNS if c != "line_id"]))
         in_range = (F.col("batch") >= F.lit(first)) & (F.col("batch") <= F.lit(last))
         dynamic = {"partitionOverwriteMode": "dynamic"}
 
