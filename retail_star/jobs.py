@@ -448,8 +448,10 @@ def expand_lines(spark, root):
 
 def sample_dimension(spark, root):
     """Keys 1..n each given one store row drawn uniformly with replacement."""
-    stores, _, params, *_ = _simulation_inputs(spark, root)
-    return SIM.sample_dimension(spark, stores, params.num_tickets, params.seed)
+    s_dims = _store_dims(spark, root)
+    s_id, _ = latest_run(s_dims)
+    params = simulation_params(spark, root, None)
+    return SIM.sample_dimension(spark, s_dims.where(F.col("crawl_id") == F.lit(s_id)), params.num_tickets, params.seed)
 
 
 def simulated_fact_invariants(spark, root):
