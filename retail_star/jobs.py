@@ -381,6 +381,12 @@ def store_visit_gaps(spark, root):
     return R.store_visit_gaps(t)
 
 
+def customer_cohort_retention(spark, root):
+    """Customers by week of first sale and the share buying again in each later week."""
+    (t,) = _tables(spark, root, "tickets")
+    return R.customer_cohort_retention(t)
+
+
 def feed_landing_latency(spark, root):
     """Per run: responses landed, first and last landing and landings over a day late."""
     sf, pf, cr = _tables(spark, root, "store_feed", "product_feed", "crawl_runs")

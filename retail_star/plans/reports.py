@@ -279,3 +279,24 @@ def price_change_impact(tickets: DataFrame, lines: DataFrame, price_changes: Dat
     return out.select("productId", "crawl_id", "observed_at", "previous_price", "price",
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                         for c in ["units_before", "units_after", "lines_before", "lines_after"]])
+
+
+def customer_cohort_retention(tickets: DataFrame) -> DataFrame:
+    """Customers by the week (Monday start) of their first sale, and how many buy again in each later week.
+
+    One row per (cohort_week, week_offset) with at least one active customer:
+    ``customers`` active in week cohort_week + week_offset, ``cohort_size``
+    and their ratio. Everything is aggregates over (customer, week) rows, so a
+    very frequent account contributes one row per week it bought in.
+    """
+    t = S.distinct_tickets(tickets).where(F.col("customer_id").isNotNull())
+    day = sale_date("sold_at")
+    active = t.select("customer_id", F.date_sub(day, (F.dayofweek(day) + 5) % 7).alias("week")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("week").alias("cohort_week"))
+    offsets = (active.join(first, "customer_id")
+               .withColumn("week_offset", (F.date_diff("week", "cohort_week") / 7).cast("int")))
+    counts = offsets.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("customers"))
+    # One row per cohort week and offset: a window per cohort holds only its offsets.
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    return counts.select("cohort_week", "week_offset", "customers", size.alias("cohort_size"),
+                         (F.col("customers") / size).cast("double").alias("retention"))
