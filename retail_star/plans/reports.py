@@ -237,7 +237,9 @@ def store_visit_gaps(tickets: DataFrame) -> DataFrame:
     measured to the latest sale in the data.
     """
     t = S.distinct_tickets(tickets).where(F.col("store_id").isNotNull() & F.col("customer_id").isNotNull())
-    end = t.agg(F.max("sold_at")).first()[0]
+    latest = t.agg(F.max("sold_at")).first()[0]
+    # As text: a Python datetime literal would be read in the session time zone.
+    end = latest.isoformat(sep=" ") if latest else None
     per_pair = t.groupBy("store_id", "customer_id").agg(
         F.count(F.lit(1)).alias("visits"), F.min("sold_at").alias("first_purchase"),
         F.max("sold_at").alias("last_purchase"))
