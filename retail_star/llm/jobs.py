@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_star.llm import decontamination, line_dedup, mixing, near_duplicates, quality_rules, url_filters
+from retail_star.llm import (
+    class_model,
+    decontamination,
+    html_pages,
+    line_dedup,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    secrets,
+    token_counts,
+    url_filters,
+)
 from retail_star.llm.text import read
 
 
@@ -43,3 +55,28 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    model = main_text.train(html_pages.labelled_pages())
+    return main_text.extract(read(spark, root, "pages"), model).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds credentials, in plain or encoded form, with a digest of the plain ones."""
+    found = secrets.secret_spans(read(spark, root, "documents"))
+    plain = F.filter("secrets", lambda s: s["plain"])
+    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+    return found.select("doc_id", *counts, F.sha2(secrets.joined_spans(plain), 256).alias("base_sha256"),
+                        secrets.joined_spans("secrets").alias("spans"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document's text is under word frequencies and under the class model."""
+    return class_model.score(read(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document, before and after personal data is masked."""
+    return token_counts.token_counts(read(spark, root, "documents"), token_counts.load_ranks())

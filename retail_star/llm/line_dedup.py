@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_star.llm.text import SPACES, ascii_lower, saved
+from retail_star.llm.text import SPACES, ascii_lower, packed, saved, unpacked
 
 MIN_CHARS = 40
 MIN_DOCS = 5
 
 
-def _lines(text: str) -> Column:
-    return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
+def _lines() -> Column:
+    return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _long_lines(docs: DataFrame, text: str, min_chars: int) -> DataFrame:
+def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row per long line: doc, version, n_lines, pos and the line's digest h1, h2.
 
     The digest is two 64-bit hashes of the trimmed, lower-cased line. ``version``
     is a hash of the text, as an id may come with several texts.
     """
     split = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").alias("doc"), F.xxhash64(text).alias("version"), _lines(text).alias("lines"))
+        F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version"), _lines().alias("lines"))
     lines = split.select("doc", "version", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("pos", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(SPACES))).where(F.length("line") >= min_chars)
     key = ascii_lower(F.col("line"))
@@ -30,8 +30,7 @@ def _long_lines(docs: DataFrame, text: str, min_chars: int) -> DataFrame:
                         F.xxhash64(F.lit(1), key).alias("h2"))
 
 
-def keep_bitmaps(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS,
-                 min_docs: int = MIN_DOCS) -> DataFrame:
+def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """Which lines stay, for each document that loses some: doc, version, n_dropped, keep.
 
     ``keep`` is a run-length compressed bitmap: (first, last) numbers of kept
@@ -45,7 +44,7 @@ def keep_bitmaps(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS
     several ranges, each of which passes on only its first documents.
     """
     order = ["h1", "h2", F.col("doc").desc(), "pos"]
-    lines = saved(_long_lines(docs, text, min_chars).repartitionByRange(*order).sortWithinPartitions(*order), "lines")
+    lines = saved(_long_lines(docs, min_chars).repartitionByRange(*order).sortWithinPartitions(*order), "lines")
     first = Window.partitionBy("h1", "h2").orderBy(F.col("doc").desc())
     firsts = lines.select("h1", "h2", "doc").withColumn("nth", F.dense_rank().over(first)).where(
         F.col("nth") <= min_docs)
@@ -61,18 +60,20 @@ def keep_bitmaps(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS
     return lost.select("doc", "version", F.size("gone").cast("long").alias("n_dropped"), runs.alias("keep"))
 
 
-def dedup_lines(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """Every row of ``docs`` with the kept lines as ``text``, plus n_lines and n_dropped.
 
-    A null text that loses nothing stays null. Documents that lose all lines get an empty text.
+    Needs doc_id and text. A null text stays null and counts as one empty line.
+    A document that loses all lines gets an empty text.
     """
-    kept = keep_bitmaps(docs, text, min_chars, min_docs).select(
-        F.col("doc").alias("_doc"), "version", F.col("n_dropped").alias("_dropped"), "keep")
-    out = docs.join(kept, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64(text) == F.col("version")), "left")
-    out = out.withColumn("_lines", _lines(text))
-    lines = F.flatten(F.transform("keep", lambda r: F.slice("_lines", r["first"] + 1, r["last"] - r["first"] + 1)))
-    return out.withColumns({
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dropped": F.coalesce("_dropped", F.lit(0).cast("long")),
-        text: F.when(F.col("keep").isNull(), F.col(text)).otherwise(F.array_join(lines, "\n")),
-    }).drop("_doc", "version", "_dropped", "keep", "_lines")
+    kept = keep_bitmaps(docs, min_chars, min_docs)
+    own = packed(docs, "doc_id", "text")
+    out = own.join(kept, (F.col("doc_id") == F.col("doc")) & (F.xxhash64("text") == F.col("version")), "left")
+    out = out.withColumn("lines", _lines())
+    lines = F.flatten(F.transform("keep", lambda r: F.slice("lines", r["first"] + 1, r["last"] - r["first"] + 1)))
+    out = out.withColumns({
+        "n_lines": F.size("lines").cast("long"),
+        "n_dropped": F.coalesce("n_dropped", F.lit(0).cast("long")),
+        "text": F.when(F.col("keep").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")),
+    })
+    return unpacked(out, docs, ("doc_id", "text"), ("n_lines", "n_dropped"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_star.llm.text import saved, word_count
+from retail_star.llm.text import packed, saved, unpacked, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3.0
@@ -42,19 +42,18 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         F.col("cap"), F.coalesce(open_level * F.col("weight"), F.col("cap"))).alias("target"))
 
 
-def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS,
-        max_epochs: float = MAX_EPOCHS) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, draw, source_size, target, copies.
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.lit("extra copy"), "doc_id", "source")
+
+
+def _plan(sizes: DataFrame, weights: tuple[float, ...], max_epochs: float) -> DataFrame:
+    """What decides a document's copies, by source: of, source_size, target, whole, limit, filler.
 
     Every document is taken for the whole part of its source's epochs. The
-    fractional part is sampled: documents, ordered by a seeded hash of id and
-    source, are taken once more while their running size fits what is still
-    missing, and then the one whose size comes nearest to the gap. Equal seeds
-    give equal mixes under any partitioning. Repeated rows are taken alike; a null id is an
-    id. Sizes count words; a null text has none.
+    fractional part is sampled: documents, in order of their draw, are taken once
+    more up to ``limit``, where their running size no longer fits what is missing,
+    and then the one ``filler`` whose size comes nearest to the gap.
     """
-    draw = F.xxhash64(F.lit(seed), F.lit("extra copy"), "doc_id", "source")
-    sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("draw")), "sizes")
     targets = source_targets(sizes, weights, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = saved(targets.withColumn("whole", whole.cast("long")).withColumn(
@@ -85,6 +84,37 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS,
     plan = targets.join(limit, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").join(
         filler, F.col("source").eqNullSafe(F.col("of")), "left")
     plan = saved(plan.select(F.col("source").alias("of"), "source_size", "target", "whole", "limit", "filler"), "plan")
+    return plan
+
+
+def _copies() -> Column:
     extra = F.coalesce((F.col("draw") < F.col("limit")) | F.col("draw").eqNullSafe(F.col("filler")), F.lit(False))
+    return F.col("whole") + extra.cast("long")
+
+
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
+    return saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _draw(seed).alias("draw")), "sizes")
+
+
+def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS,
+        max_epochs: float = MAX_EPOCHS) -> DataFrame:
+    """How often the mix takes each document: doc_id, source, size, source_size, target, copies.
+
+    Needs doc_id, source and text. Sizes count words; a null text has none. The
+    same seed gives the same mix under any partitioning. Rows that repeat an id
+    and source are taken alike; null is an id and a source like any other.
+    """
+    sizes = _sizes(docs, seed)
+    plan = _plan(sizes, weights, max_epochs)
     return sizes.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "draw", "source_size", "target", (F.col("whole") + extra.cast("long")).alias("copies"))
+        "doc_id", "source", "size", "source_size", "target", _copies().alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS,
+                    max_epochs: float = MAX_EPOCHS) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``mix`` takes it, numbered by ``copy`` from 1."""
+    plan = _plan(_sizes(docs, seed), weights, max_epochs)
+    own = packed(docs, "doc_id", "source").withColumn("draw", _draw(seed))
+    out = own.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", _copies()).where("copies > 0")
+    out = out.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return unpacked(out, docs, ("doc_id", "source"), ("copy",))

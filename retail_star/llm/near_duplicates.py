@@ -36,8 +36,16 @@ def _set_id(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
+def _bitmap(hashes: np.ndarray) -> bytes:
+    """A bit for each hash, in a power of two of at least two bits a hash."""
+    width = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[(hashes % np.uint64(width)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row (row, set_id, n) for each document, then (bucket, n) for buckets crowded with shingles."""
+    """A row (doc_id, set_id, n, bits) for each document, then (bucket, n) for buckets crowded with shingles."""
     counts, waiting, size = np.zeros(BUCKETS, np.int64), [], 0
 
     def count() -> None:
@@ -46,20 +54,22 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             waiting.clear()
 
     for batch in batches:
-        ids, sizes = [], []
+        ids, sizes, bits = [], [], []
         for text in batch["text"]:
             hashes = shingles(lower_words(text))
             ids.append(_set_id(hashes))
             sizes.append(len(hashes))
+            bits.append(_bitmap(hashes))
             waiting.append(hashes)
             size += len(hashes)
             if size >= FLUSH:
                 count()
                 size = 0
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "set_id": ids, "n": sizes, "bucket": pd.array([None] * len(ids), "Int64")})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "set_id": ids, "n": sizes, "bits": bits,
+                            "bucket": pd.array([None] * len(ids), "Int64")})
     count()
     crowded = np.flatnonzero(counts > 8 + 4 * counts.mean())
-    yield pd.DataFrame({"doc_id": None, "set_id": 0, "n": counts[crowded], "bucket": crowded})
+    yield pd.DataFrame({"doc_id": None, "set_id": 0, "n": counts[crowded], "bits": None, "bucket": crowded})
 
 
 def _prefixes(crowds: np.ndarray, percent: int):
@@ -97,17 +107,11 @@ def _rows(parts: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame({"shingle": shingle.view(np.int64), "set_id": set_id, "n": n, "leads": leads})
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows (set_id, n, bits, hashes): a bitmap of at least two bits per shingle, and the sorted array."""
+def _arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows (set_id, hashes): the sorted array of each text's set."""
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            hashes = shingles(lower_words(text))
-            width = max(64, 1 << (2 * len(hashes) - 1).bit_length())
-            bits = np.zeros(width, bool)
-            bits[(hashes % np.uint64(width)).astype(np.int64)] = True
-            rows.append((_set_id(hashes), len(hashes), np.packbits(bits, bitorder="little").tobytes(), hashes.tobytes()))
-        yield pd.DataFrame(rows, columns=["set_id", "n", "bits", "hashes"])
+        sets = [shingles(lower_words(text)) for text in batch["text"]]
+        yield pd.DataFrame({"set_id": [_set_id(x) for x in sets], "hashes": [x.tobytes() for x in sets]})
 
 
 def _enough(shared: int, a: int, b: int, percent: int) -> bool:
@@ -143,12 +147,28 @@ def _do_link(percent: int):
     return do_link
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets link."""
-    side = lambda name, *columns: sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-    near = pairs.join(side("a", "n", "bits"), "a").join(side("b", "n", "bits"), "b")
-    near = saved(near.where(_may_link(percent)("bits_a", "bits_b", "n_a", "n_b")).select("a", "b").distinct(), "near")
-    exact = near.join(side("a", "hashes"), "a").join(side("b", "hashes"), "b")
+    side = lambda sets, name, *columns: sets.select(
+        F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    sets = members.dropDuplicates(["set_id"])
+    near = pairs.join(side(sets, "a", "n", "bits"), "a").join(side(sets, "b", "n", "bits"), "b")
+    near = saved(near.where(_may_link(percent)("bits_a", "bits_b", "n_a", "n_b")).select("a", "b"), "near")
+
+    wanted = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = saved(members.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "wanted")
+    # a bitmap of fixed size over hashed ids spares most other texts the shuffle
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS))
+    marked = np.zeros(BUCKETS, bool)
+    marked[wanted.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+
+    @F.pandas_udf("boolean")
+    def is_marked(slots: pd.Series) -> pd.Series:
+        return pd.Series(marked[slots.to_numpy(np.int64)])
+
+    picked = texts.where(is_marked(slot))
+    arrays = saved(picked.join(wanted, "doc_id", "left_semi").mapInPandas(_arrays, "set_id long, hashes binary"), "arrays")
+    exact = near.join(side(arrays, "a", "hashes"), "a").join(side(arrays, "b", "hashes"), "b")
     return saved(exact.where(_do_link(percent)("hashes_a", "hashes_b")).select("a", "b").distinct(), "links")
 
 
@@ -173,23 +193,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = saved(texts.mapInPandas(_describe, f"doc_id {id_type}, set_id long, n long, bucket long"), "described")
-    members = described.where("bucket is null").select("doc_id", "set_id", "n")
+    described = saved(texts.mapInPandas(_describe, f"doc_id {id_type}, set_id long, n long, bits binary, bucket long"), "described")
+    members = described.where("bucket is null").drop("bucket")
     crowds = np.zeros(BUCKETS, np.int64)
     crowded = described.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     crowds[crowded["bucket"].to_numpy(np.int64)] = crowded["n"].to_numpy(np.int64)  # at most BUCKETS rows
 
     first = texts.select("text").mapInPandas(_prefixes(crowds, percent), "shingle long, set_id long, n int, leads boolean")
     shared = saved(_apart(saved(first, "prefixes"), "set_id").distinct(), "shared")
-    chosen = members.join(shared.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id")).select("doc_id")
-    sets = saved(texts.join(chosen, "doc_id", "left_semi").mapInPandas(
-        _sets, "set_id long, n long, bits binary, hashes binary"), "sets")
 
     leader = shared.groupBy("shingle").agg(F.min(F.struct("set_id", "n")).alias("leader"))
     led = shared.join(leader, "shingle").where(F.col("set_id") != F.col("leader.set_id"))
     led = led.where(_fits(F.least("n", "leader.n"), F.greatest("n", "leader.n"), percent))
-    links = _links(led.select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), sets, percent)
+    links = _links(led.select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), members, texts, percent)
     labels = saved(components(links), "labels")
 
     labelled = shared.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
@@ -204,10 +220,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                             F.col("label").alias("label_b"), band.alias("band"))
     tiles = small.join(large, ["shingle", "band"]).where(
         (F.col("label_a") != F.col("label_b")) & _fits(F.col("n_a"), F.col("n_b"), percent))
-    more = _links(tiles.select("a", "b").distinct(), sets, percent)
+    more = _links(tiles.select("a", "b").distinct(), members, texts, percent)
 
     groups = components(links.union(more)).select(F.col("id").alias("set_id"), "component")
-    grouped = members.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    grouped = members.select("doc_id", "set_id", "n").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(names, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),

@@ -15,7 +15,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_star.llm.text import saved, words
+from retail_star.llm.text import packed, saved, unpacked, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
@@ -57,18 +57,20 @@ class Rule:
         return out
 
 
-def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts that rules test: n_words, word_chars, n_symbols, n_upper, n_digits,
-    n_lines, n_dup_lines and n_repeat_words (all long; a null text counts as empty).
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_upper", "n_digits", "n_lines", "n_dup_lines", "n_repeat_words")
 
-    Existing columns of these names are replaced.
+
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` with the counts that rules test, all long: STATISTICS.
+
+    Needs text; a null text counts as empty. Columns of these names are replaced.
     """
-    t = F.coalesce(F.col(text), F.lit(""))
+    t = F.coalesce(F.col("text"), F.lit(""))
     only = lambda keep: F.length(F.regexp_replace(t, f"[^{keep}]+", "")).cast("long")
     lines = F.filter(F.split(t, "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != "")
     w, h, d = F.col("_words"), F.col("_windows"), F.col("_repeated")
     mask = F.col("_mask")
-    out = docs.withColumns({"_words": words(F.col(text)), "_lines": lines})
+    out = packed(docs, "text").withColumns({"_words": words(F.col("text")), "_lines": lines})
     out = out.withColumns({
         "n_words": F.size(w).cast("long"),
         "word_chars": F.length(F.array_join(w, "")).cast("long"),
@@ -90,9 +92,9 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         h, lambda x, i: F.when(same(x, F.get(h, i - 1)) | same(x, F.get(h, i + 1)), x.bitwiseAND(mask))),
         lambda p: p.isNotNull())))
     covered = F.transform(d, lambda p, i: F.least(F.coalesce(F.get(d, i + 1) - p, F.lit(WINDOW)), F.lit(WINDOW)))
-    return out.withColumn("n_repeat_words", F.coalesce(
-        F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0).cast("long"))
-    ).drop("_words", "_lines", "_mask", "_windows", "_repeated")
+    out = out.withColumn("n_repeat_words", F.coalesce(
+        F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0).cast("long")))
+    return unpacked(out, docs, ("text",), STATISTICS)
 
 
 def _gain(bad: float, good: float, before_bad: float, before_good: float) -> float:
@@ -205,5 +207,15 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame, sample: int = 20000) -
 
 def apply_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Every row of ``docs`` with its statistics, base_failed and kept."""
-    return with_statistics(docs).withColumn("base_failed", base_failed()).withColumn(
+    return with_statistics(docs.drop("base_failed", "kept")).withColumn("base_failed", base_failed()).withColumn(
         "kept", ~F.col("base_failed") & verdict(rules))
+
+
+def keep(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that neither the base checks nor the rules reject, with their own columns only.
+
+    The verdicts are written before they filter: a filter on computed columns would
+    be pushed below them, and so repeat the statistics for every use.
+    """
+    judged = apply_rules(packed(docs, "text"), rules).select("text", "_rest", "kept")
+    return unpacked(saved(judged, "judged").where("kept"), docs, ("text",))

@@ -33,6 +33,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(df: DataFrame, *needed: str) -> DataFrame:
+    """``df`` with the columns an operator needs, all others in one struct where they clash with nothing."""
+    return df.select(*needed, F.struct(*(F.col(f"`{c}`") for c in df.columns if c not in needed), F.lit(0).alias("_")).alias("_rest"))
+
+
+def unpacked(df: DataFrame, like: DataFrame, needed: tuple[str, ...], added: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of ``like`` in their order, then the added ones, which replace others of their name."""
+    own = [F.col(c) if c in needed else F.col(f"_rest.`{c}`") for c in like.columns if c not in added]
+    return df.select(*own, *added)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; the built-in function serves texts that are all ASCII."""
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(

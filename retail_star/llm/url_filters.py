@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_star.llm.text import ascii_lower
+from retail_star.llm.text import ascii_lower, packed, unpacked
 
 
 class UrlRule(NamedTuple):
@@ -29,9 +29,9 @@ DEFAULT_VERDICT = "allow"
 PREFIX_HEX = 8
 
 
-def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
+def with_host_and_path(pages: DataFrame) -> DataFrame:
     """Add host (A-Z lower-cased) and path; both empty for a null url or one without ``://``."""
-    u = F.coalesce(F.col(url), F.lit(""))
+    u = F.coalesce("url", F.lit(""))
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*).*$"
     return pages.withColumns({
         "host": ascii_lower(F.regexp_extract(u, pattern, 1)),
@@ -65,7 +65,7 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDICT) ->
     # as many numbers as there are different path lengths among the rules
     lengths = F.array(*(F.lit(r[0]) for r in listed.select("path_chars").distinct().collect())).cast("array<int>")
 
-    located = with_host_and_path(pages)
+    located = with_host_and_path(packed(pages, "url"))
     parts = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)),
                            lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
@@ -77,5 +77,6 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDICT) ->
     found = expressions.withColumn("prefix", F.substring("digest", 1, PREFIX_HEX)).join(listed, "prefix").where(
         F.col("digest") == F.col("rule_digest"))
     best = found.groupBy("host", "path").agg(F.max("best").alias("best"))
-    return located.drop("rule", "verdict").join(best, ["host", "path"], "left").withColumns({
-        "rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))}).drop("best")
+    out = located.join(best, ["host", "path"], "left").withColumns({
+        "rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))})
+    return unpacked(out, pages, ("url",), ("host", "path", "rule", "verdict"))
