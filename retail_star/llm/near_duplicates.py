@@ -68,14 +68,14 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "set_id": ids, "n": sizes, "bits": bits,
                             "bucket": pd.array([None] * len(ids), "Int64")})
     count()
-    crowded = np.flatnonzero(counts > 8 + 4 * counts.mean())
+    crowded = np.flatnonzero(counts > 2 + 4 * counts.mean())
     yield pd.DataFrame({"doc_id": None, "set_id": 0, "n": counts[crowded], "bits": None, "bucket": crowded})
 
 
 def _prefixes(crowds: np.ndarray, percent: int):
-    """Rows (shingle, set_id, n, leads): the first shingles of each set, rarest first.
+    """Rows (shingle, set_id, n, pos): the first shingles of each set, rarest first.
 
-    ``leads`` marks those that suffice when the other set is at least as large.
+    A set that shares none of them with another cannot link to it.
     """
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -88,10 +88,9 @@ def _prefixes(crowds: np.ndarray, percent: int):
                     continue
                 seen.add(set_id)
                 long = n + (-percent * n // 100) + 1
-                short = n + (-2 * percent * n // (100 + percent)) + 1
                 crowd = crowds[(hashes % BUCKETS).astype(np.int64)]
                 first = hashes[np.argsort(crowd, kind="stable")[:long]]
-                parts.append((first, np.full(long, set_id), np.full(long, n), np.arange(long) < short))
+                parts.append((first, np.full(long, set_id), np.full(long, n), np.arange(long)))
                 size += long
                 if size >= FLUSH:
                     yield _rows(parts)
@@ -103,8 +102,8 @@ def _prefixes(crowds: np.ndarray, percent: int):
 
 
 def _rows(parts: list[tuple]) -> pd.DataFrame:
-    shingle, set_id, n, leads = map(np.concatenate, zip(*parts, strict=True))
-    return pd.DataFrame({"shingle": shingle.view(np.int64), "set_id": set_id, "n": n, "leads": leads})
+    shingle, set_id, n, pos = map(np.concatenate, zip(*parts, strict=True))
+    return pd.DataFrame({"shingle": shingle.view(np.int64), "set_id": set_id, "n": n, "pos": pos})
 
 
 def _arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,8 +177,10 @@ def _apart(shared: DataFrame, label: str) -> DataFrame:
     return shared.join(mixed.select("shingle"), "shingle")
 
 
-def _fits(small: Column, large: Column, percent: int) -> Column:
-    return (small <= large) & (100 * small >= percent * large)
+def _fits(n_a: Column, n_b: Column, pos_a: Column, pos_b: Column, percent: int) -> Column:
+    """Whether two sets can link by size and by what follows their first common shingle."""
+    common = F.least(n_a - pos_a, n_b - pos_b)
+    return 100 * common >= percent * (n_a + n_b - common)
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -199,27 +200,31 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     crowded = described.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     crowds[crowded["bucket"].to_numpy(np.int64)] = crowded["n"].to_numpy(np.int64)  # at most BUCKETS rows
 
-    first = texts.select("text").mapInPandas(_prefixes(crowds, percent), "shingle long, set_id long, n int, leads boolean")
+    first = texts.select("text").mapInPandas(_prefixes(crowds, percent), "shingle long, set_id long, n int, pos int")
     shared = saved(_apart(saved(first, "prefixes"), "set_id").distinct(), "shared")
 
-    leader = shared.groupBy("shingle").agg(F.min(F.struct("set_id", "n")).alias("leader"))
+    # An original shares all its first shingles with its copies, while theirs hold their own changes.
+    central = shared.groupBy("set_id").agg(F.count("*").alias("common"))
+    leader = shared.join(central, "set_id").groupBy("shingle").agg(
+        F.max(F.struct(F.col("common") / F.col("n"), "set_id", "n", "pos")).alias("leader"))
     led = shared.join(leader, "shingle").where(F.col("set_id") != F.col("leader.set_id"))
-    led = led.where(_fits(F.least("n", "leader.n"), F.greatest("n", "leader.n"), percent))
+    led = led.where(_fits(F.col("n"), F.col("leader.n"), F.col("pos"), F.col("leader.pos"), percent))
     links = _links(led.select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), members, texts, percent)
     labels = saved(components(links), "labels")
 
     labelled = shared.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "label", F.coalesce("component", "set_id"))
-    labelled = saved(_apart(labelled.select("shingle", "set_id", "n", "leads", "label"), "label"), "apart")
+    labelled = saved(_apart(labelled.select("shingle", "set_id", "n", "pos", "label"), "label"), "apart")
     # Sets of one band differ by less than the threshold in size, so only neighbouring bands can link.
     # The small addend keeps exact powers of the ratio in their own band.
     band = F.floor(F.log("n") / log(100 / percent) + 1e-9).cast("int")
-    small = labelled.where("leads").select("shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"),
-                                           F.col("label").alias("label_a"), F.explode(F.array(band, band + 1)).alias("band"))
-    large = labelled.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"),
-                            F.col("label").alias("label_b"), band.alias("band"))
-    tiles = small.join(large, ["shingle", "band"]).where(
-        (F.col("label_a") != F.col("label_b")) & _fits(F.col("n_a"), F.col("n_b"), percent))
+    # The smaller set of a pair needs even fewer of its shingles.
+    leads = F.col("pos") + F.ceil(2 * percent * F.col("n") / (100 + percent)) <= F.col("n")
+    side = lambda name: [F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "pos", "label"))]
+    small = labelled.where(leads).select("shingle", *side("a"), F.explode(F.array(band, band + 1)).alias("band"))
+    tiles = small.join(labelled.select("shingle", *side("b"), band.alias("band")), ["shingle", "band"]).where(
+        (F.col("label_a") != F.col("label_b")) & (F.col("n_a") <= F.col("n_b"))
+        & _fits(F.col("n_a"), F.col("n_b"), F.col("pos_a"), F.col("pos_b"), percent))
     more = _links(tiles.select("a", "b").distinct(), members, texts, percent)
 
     groups = components(links.union(more)).select(F.col("id").alias("set_id"), "component")
