@@ -50,9 +50,18 @@ class Vocabulary:
         return self.own + zlib.crc32(word[-2:]) % ENDINGS
 
 
-def _vocabulary(counts: DataFrame, ends: int) -> tuple[Vocabulary, int]:
+def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, int]:
     """The frequent words, at most KNOWN_WORDS, and the count above which a word has its own unit."""
-    top = counts.orderBy(F.col("c").desc(), "word").limit(KNOWN_WORDS).toPandas()
+    # Counts fall into a few hundred steps; the top steps that together hold few enough words are read whole.
+    step = F.floor(F.log2("c") * 32)
+    steps = sorted(((r.step, r["count"]) for r in counts.groupBy(step.alias("step")).count().collect()), reverse=True)
+    held, lowest = 0, float("inf")
+    for at, n in steps:
+        held += n
+        if held > KNOWN_WORDS:
+            break
+        lowest = at
+    top = counts.where(step >= lowest).toPandas().sort_values(["c", "word"], ascending=[False, True])
     c = top["c"].to_numpy(np.int64)
     cut = int(c[OWN_UNITS]) if len(c) > OWN_UNITS else 0
     own = int((c > cut).sum()) + 1
@@ -168,7 +177,7 @@ def score(docs: DataFrame) -> DataFrame:
     n, v = size.n + ends, size.v + (ends > 0)
     floor = n + 0.5 * (v + 1)
 
-    vocabulary, cut = _vocabulary(counts, ends)
+    vocabulary, cut = _vocabulary(counts)
     known = spark.sparkContext.broadcast(vocabulary)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     encoded = saved(texts.mapInPandas(
