@@ -68,7 +68,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "set_id": ids, "n": sizes, "bits": bits,
                             "bucket": pd.array([None] * len(ids), "Int64")})
     count()
-    crowded = np.flatnonzero(counts > 2 + 4 * counts.mean())
+    crowded = np.flatnonzero(counts > 1 + 4 * counts.mean())
     yield pd.DataFrame({"doc_id": None, "set_id": 0, "n": counts[crowded], "bits": None, "bucket": crowded})
 
 
