@@ -12,32 +12,21 @@ from pyspark.sql import functions as F
 
 # An ASCII decimal number with optional outer whitespace, sign, point and exponent.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-# A bare JSON scalar that is not an object, array or string.
-JSON_SCALAR = r"^(-?[0-9][0-9.eE+-]*|true|false|null)$"
+# Marks where a body ends; no response holds this text.
+END_OF_BODY = "end of body 5b1f0c7e-93d2-4a68"
 # Variant kinds (as named by schema_of_variant) that hold numbers.
 NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse_body(body: Column) -> Column:
-    """Parse a response body into a Variant; NULL when it is not JSON."""
-    return F.try_parse_json(body)
+    """Parse a response body into a Variant; NULL unless it is exactly one JSON value.
 
-
-def is_complete_json(body: Column, doc: Column) -> Column:
-    """True when the body parsed and holds exactly one JSON value.
-
-    The parser stops after the first value, so text after it (``{"a":1} x``) is
-    rejected here by checking that the trimmed body ends where its value ends.
+    The parser stops after the first value, so the body is parsed as the first
+    of two elements: text after its value then breaks the array or adds to it.
     """
-    text = F.regexp_replace(body, r"^\s+|\s+$", "")
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    ends_right = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(text) > 1))
-        .otherwise(text.rlike(JSON_SCALAR))
-    )
-    return doc.isNotNull() & ends_right
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == END_OF_BODY) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def get(v: Column, path: str) -> Column:
@@ -63,7 +52,7 @@ def kind(v: Column) -> Column:
 def id_text(v: Column) -> Column:
     """An id as text: a string unchanged, an integral number as its digits.
 
-    Missing or JSON null gives NULL; any other value gives its JSON text.
+    Anything else, such as a fraction, a boolean or an object, gives NULL.
     """
     k = kind(v)
     as_decimal = F.try_variant_get(v, "$", "decimal(38,6)")
@@ -72,7 +61,6 @@ def id_text(v: Column) -> Column:
         F.when(~is_present(v), F.lit(None).cast("string"))
         .when(k == "STRING", F.try_variant_get(v, "$", "string"))
         .when(k.rlike(NUMBER_KIND) & integral, F.floor(as_decimal).cast("string"))
-        .otherwise(F.to_json(v))
     )
 
 

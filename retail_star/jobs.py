@@ -412,15 +412,10 @@ def latest_ready_runs(store_dims: DataFrame, product_dims: DataFrame) -> tuple[i
     return s_id, p_id, (max(times).isoformat(sep=" ") if times else None)
 
 
-def simulation_params(spark: SparkSession, root: str, anchor: str | None) -> SIM.SimulationParams:
-    """The documented workload, grown to the recorded number of sales and customers when larger."""
-    (t,) = _tables(spark, root, "tickets")
-    recorded = t.agg(F.count_distinct("ticket_id").alias("sales"),
-                     F.count_distinct("customer_id").alias("customers")).first()
+def simulation_params(anchor: str | None) -> SIM.SimulationParams:
+    """The documented workload, ending at ``anchor``."""
     base = SIM.SimulationParams()
-    params = replace(base, num_tickets=max(base.num_tickets, recorded["sales"]),
-                     num_customers=max(base.num_customers, recorded["customers"]))
-    return params if anchor is None else replace(params, anchor=anchor)
+    return base if anchor is None else replace(base, anchor=anchor)
 
 
 def _simulation_inputs(spark, root):
@@ -428,7 +423,7 @@ def _simulation_inputs(spark, root):
     s_id, p_id, anchor = latest_ready_runs(s_dims, p_dims)
     stores = s_dims.where(F.col("crawl_id") == F.lit(s_id))
     products = p_dims.where(F.col("crawl_id") == F.lit(p_id))
-    return stores, products, simulation_params(spark, root, anchor)
+    return stores, products, simulation_params(anchor)
 
 
 def _simulated(spark, root):
@@ -456,7 +451,7 @@ def sample_dimension(spark, root):
     """Keys 1..n each given one store row drawn uniformly with replacement."""
     s_dims = _store_dims(spark, root)
     s_id, _ = latest_run(s_dims)
-    params = simulation_params(spark, root, None)
+    params = simulation_params(None)
     return SIM.sample_dimension(spark, s_dims.where(F.col("crawl_id") == F.lit(s_id)), params.num_tickets, params.seed)
 
 
@@ -481,7 +476,7 @@ def simulate_facts_over_catalogue(spark, root):
     s_dims, p_dims = _store_dims(spark, root), _product_dims(spark, root)
     directory, catalogue = H.store_directory(s_dims), H.product_catalogue(p_dims)
     _, _, anchor = latest_ready_runs(s_dims, p_dims)
-    fact_t, fact_i = SIM.simulate_facts(spark, directory, catalogue, simulation_params(spark, root, anchor))
+    fact_t, fact_i = SIM.simulate_facts(spark, directory, catalogue, simulation_params(anchor))
     materialize(spark, fact_i, "simulated_catalogue_items")
     return materialize(spark, fact_t, "simulated_catalogue_tickets")
 

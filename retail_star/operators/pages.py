@@ -108,7 +108,7 @@ def parse_pages(pages: DataFrame, feed: str, with_elements: bool = True) -> Data
     doc = J.parse_body(F.col("body"))
     staged = pages.withColumn("_doc", doc)
     lst = F.try_variant_get(F.col("_doc"), LIST_PATH[feed], "array<variant>")
-    is_json = J.is_complete_json(F.col("body"), F.col("_doc"))
+    is_json = F.col("_doc").isNotNull()
     staged = (staged
               .withColumn("is_json", is_json)
               .withColumn("_list", F.when(F.col("is_json"), lst))

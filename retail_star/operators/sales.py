@@ -2,8 +2,8 @@
 
 Headers and lines are de-duplicated once and both end up hash-partitioned by
 ``ticket_id``: the header de-duplication shuffles on ticket_id, and lines are
-repartitioned by ticket_id before removing copies on (ticket_id, line_id),
-which that partitioning already satisfies. Per-ticket aggregates and
+repartitioned by ticket_id before their copies go, which that partitioning
+already satisfies. Per-ticket aggregates and
 header/line joins then run without another exchange of the line table, the
 largest input. Per-ticket figures are aggregated before any join to store or
 product attributes, so hot stores and products never meet a skewed join.
@@ -22,8 +22,14 @@ def distinct_tickets(tickets: DataFrame) -> DataFrame:
     return tickets.dropDuplicates(["ticket_id"])
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct line, hash-partitioned by ticket_id for the joins that follow."""
+def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct line, hash-partitioned by ticket_id for the joins that follow.
+
+    Naming the other ``columns`` that are needed lets whole rows be compared in a
+    hash aggregate; picking a row per key would sort the table when one is text.
+    """
+    if columns:
+        return lines.select("line_id", "ticket_id", *columns).repartition("ticket_id").distinct()
     return lines.repartition("ticket_id").dropDuplicates(["ticket_id", "line_id"])
 
 

@@ -95,9 +95,10 @@ def landed_page_scan(store_feed: DataFrame, product_feed: DataFrame) -> DataFram
 def selected_pages(store_feed: DataFrame, product_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Distinct responses each run asked for, with the category's list rank."""
     cols = ["crawl_id", "category", "category_rank", "page", "fetch_id", "status"]
-    stores = P.select_pages(store_feed, crawl_runs, P.STORES).select(*cols)
-    products = P.select_pages(product_feed, crawl_runs, P.PRODUCTS).select(*cols)
-    return distinct_by_key(stores.unionByName(products), "fetch_id")
+    # fetch_id is unique only within a feed
+    stores = distinct_by_key(P.select_pages(store_feed, crawl_runs, P.STORES).select(*cols), "fetch_id")
+    products = distinct_by_key(P.select_pages(product_feed, crawl_runs, P.PRODUCTS).select(*cols), "fetch_id")
+    return stores.unionByName(products)
 
 
 def _stop_report(records: DataFrame, crawl_runs: DataFrame, feed: str) -> DataFrame:
@@ -122,8 +123,7 @@ def price_coercion(product_feed: DataFrame) -> DataFrame:
     the Variant type would normalise, so elements are taken as raw JSON text.
     """
     pages = distinct_by_key(product_feed, "fetch_id").select("body")
-    usable = pages.where(J.is_complete_json(F.col("body"), J.parse_body(F.col("body")))
-                         & F.try_variant_get(J.parse_body(F.col("body")), "$.items", "array<variant>").isNotNull())
+    usable = pages.where(F.try_variant_get(J.parse_body(F.col("body")), "$.items", "array<variant>").isNotNull())
     elems = usable.select(F.explode(F.from_json("body", "struct<items: array<string>>")["items"]).alias("raw"))
     v = J.get(J.parse_body(F.col("raw")), "$.price")
     k = J.kind(v)

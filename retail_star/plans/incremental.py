@@ -1,47 +1,37 @@
-"""Merging headers and lines into the line fact batch by batch as they land.
-
-A batch is one landing day (calendar date of ``landed_at``). State lives under
-one folder:
-
-    headers/batch=<day>   distinct headers first landed that day (id, customer, time)
-    fact/batch=<day>      fact lines that entered the fact in that batch
-    held/batch=<day>      lines still waiting for their header after that batch
-    _ledger               the landing days applied so far
-
-``apply_day`` is the daily step. It reads only the state of earlier days and
-writes only the folders of its own day with overwrite, so re-running a day
-rewrites the same rows, and a stopped run resumes from the first day not in
-the ledger. A re-sent line is dropped when its line_id is already in the fact;
-a line whose header has not landed is held and enters in the batch where its
-header lands.
-
-``catch_up`` applies a backlog of days in one pass. A line enters the fact on
-the later of its own first landing day and its header's, so every day's
-partition can be computed at once and written with dynamic partition
-overwrite; the folders are exactly those the daily steps would write.
+"""Merging headers and lines into the line fact as they land.
+
+A batch is one landing day (calendar date of ``landed_at``). A line enters the
+fact on the later of its own first landing day and its header's; until then it
+is held. State lives under one folder:
+
+    fact/apply=<n>/batch=<day>   the fact lines that entered on each day, as of apply n
+    held/apply=<n>               lines still waiting for their header after apply n
+    _ledger                      for each day, the rows it had landed and the apply that wrote it
+
+``apply_all`` compares what has landed with the ledger. The first day that is
+new or has gained rows, and every day after it, are computed again by one rule
+and written as a new apply. The ledger is written last and decides which apply
+counts for a day, so a run that stops halfway leaves the fact as it was, and
+the next run repeats it. Days may arrive in any order.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.sales import line_amount
 from retail_star.plans.sales import FACT_ITEM_COLUMNS, LINE_COLUMNS
 from retail_star.session import cut_lineage
-from retail_star.sources.tables import TICKET_LINES
+from retail_star.sources.tables import TICKET_LINES, read_written
 
-HEADER_STATE = "ticket_id bigint, customer_id bigint, sold_at timestamp_ntz"
 FACT_SCHEMA = ("ticketItemId bigint, ticketId bigint, customerId bigint, datetime timestamp_ntz, "
                "productId string, quantity int, price decimal(18,2), lineAmount decimal(29,2)")
-LEDGER = "day date"
+LEDGER = "day date, rows bigint, apply int"
 
 
-def _landing_day(c: str = "landed_at"):
-    return F.col(c).cast("date")
+def _landing_day():
+    return F.col("landed_at").cast("date")
 
 
 def _fact_rows(lines: DataFrame, *extra: str) -> DataFrame:
@@ -57,106 +47,42 @@ class LineFactMerge:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    # ------------------------------------------------------------ state
+    def _ledger(self) -> DataFrame:
+        """The latest entry of every day."""
+        entries = read_written(self.spark, LEDGER, f"{self.path}/_ledger")
+        return entries.groupBy("day").agg(F.max_by("rows", "apply").alias("rows"), F.max("apply").alias("apply"))
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(f"{schema}, batch date").parquet(f"{self.path}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], f"{schema}, batch date")
-
-    def applied_days(self) -> list[dt.date]:
-        try:
-            rows = self.spark.read.schema(LEDGER).parquet(f"{self.path}/_ledger").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(r["day"] for r in rows)
-
-    def _record(self, days: list[dt.date]) -> None:
-        self.spark.createDataFrame([(d,) for d in days], LEDGER).coalesce(1) \
-            .write.mode("append").parquet(f"{self.path}/_ledger")
-
-    def _write_day(self, name: str, df: DataFrame, day: dt.date) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{name}/batch={day.isoformat()}")
-
-    # ------------------------------------------------------------ daily step
-
-    def apply_day(self, tickets: DataFrame, lines: DataFrame, day: dt.date) -> None:
-        """Apply the headers and lines that landed on ``day``."""
-        prior = [x for x in self.applied_days() if x < day]
-        headers_before = self._read("headers", HEADER_STATE).where(F.col("batch") < F.lit(day))
-        landed_h = (tickets.where(_landing_day() == F.lit(day)).dropDuplicates(["ticket_id"])
-                    .select("ticket_id", "customer_id", "sold_at"))
-        new_headers = landed_h.join(headers_before.select("ticket_id"), "ticket_id", "left_anti")
-        known = headers_before.drop("batch").unionByName(new_headers)
-
-        held = self._read("held", TICKET_LINES)
-        last_held = held.where(F.col("batch") == F.lit(max(prior))) if prior else held.where(F.lit(False))
-        in_fact = (self._read("fact", FACT_SCHEMA).where(F.col("batch") < F.lit(day))
-                   .select(F.col("ticketItemId").alias("line_id")))
-        candidates = (lines.where(_landing_day() == F.lit(day)).unionByName(last_held.drop("batch"))
-                      .dropDuplicates(["line_id"]).join(in_fact, "line_id", "left_anti"))
-        self._write_day("headers", new_headers, day)
-        self._write_day("fact", _fact_rows(candidates.join(known, "ticket_id")), day)
-        self._write_day("held", candidates.join(known.select("ticket_id"), "ticket_id", "left_anti")
-                        .select(*LINE_COLUMNS), day)
-        self._record([day])
-
-    # ------------------------------------------------------------ backlog
-
-    def catch_up(self, tickets: DataFrame, lines: DataFrame, days: list[dt.date]) -> None:
-        """Apply pending days that all follow the applied ones, in one pass."""
-        if not days:
+    def apply_all(self, tickets: DataFrame, lines: DataFrame) -> None:
+        """Bring the fact up to date with all rows landed so far."""
+        landed = tickets.select(_landing_day().alias("day")).unionByName(lines.select(_landing_day().alias("day")))
+        landed = {r["day"]: r["count"] for r in landed.groupBy("day").count().collect()}
+        ledger = {r["day"]: r for r in self._ledger().collect()}
+        changed = [d for d, n in landed.items() if d not in ledger or ledger[d]["rows"] != n]
+        if not changed:
             return
-        first, last = min(days), max(days)
-        # Both aggregates feed three writes; checkpointing them computes each once.
-        header_day = cut_lineage(tickets.groupBy("ticket_id").agg(
+        first, apply = min(changed), max((r["apply"] for r in ledger.values()), default=0) + 1
+        header_day = tickets.groupBy("ticket_id").agg(
             F.min(_landing_day()).alias("_hd"), F.first("customer_id").alias("customer_id"),
-            F.first("sold_at").alias("sold_at")))
-        line_day = cut_lineage(lines.groupBy("line_id").agg(
-            F.min(_landing_day()).alias("_ld"), *[F.first(c).alias(c) for c in LINE_COLUMNS if c != "line_id"]))
-        in_range = (F.col("batch") >= F.lit(first)) & (F.col("batch") <= F.lit(last))
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-
-        (header_day.withColumn("batch", F.col("_hd")).where(in_range)
-         .select("ticket_id", "customer_id", "sold_at", "batch")
-         .write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(f"{self.path}/headers"))
-        joined = line_day.join(header_day, "ticket_id", "left")
-        entered = joined.withColumn("batch", F.greatest("_ld", "_hd")).where(F.col("_hd").isNotNull() & in_range)
-        (_fact_rows(entered, "batch")
-         .write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(f"{self.path}/fact"))
-        pending = joined.where((F.col("_ld") <= F.lit(last))
-                               & (F.col("_hd").isNull() | (F.col("_hd") > F.lit(last))))
-        self._write_day("held", pending.select(*LINE_COLUMNS), last)
-        self._record(sorted(days))
-
-    def apply_all(self, tickets: DataFrame, lines: DataFrame) -> None:
-        """Apply every landing day not applied yet.
-
-        Days older than the last applied one go through the daily step; the
-        run of new days after it is applied in one pass.
-        """
-        landed = {r["d"] for r in tickets.select(_landing_day().alias("d"))
-                  .unionByName(lines.select(_landing_day().alias("d"))).distinct().collect()}
-        done = self.applied_days()
-        missing = sorted(landed - set(done))
-        newer = [d for d in missing if not done or d > done[-1]]
-        for day in (d for d in missing if d not in newer):
-            self.apply_day(tickets, lines, day)
-        if len(newer) == 1:
-            self.apply_day(tickets, lines, newer[0])
-        else:
-            self.catch_up(tickets, lines, newer)
-
-    # ------------------------------------------------------------ reading
+            F.first("sold_at").alias("sold_at"))
+        line_day = lines.groupBy("line_id").agg(
+            F.min(_landing_day()).alias("_ld"), *[F.first(c).alias(c) for c in LINE_COLUMNS if c != "line_id"])
+        # feeds both writes
+        joined = cut_lineage(line_day.join(header_day, "ticket_id", "left").withColumn("batch", F.greatest("_ld", "_hd")))
+        entered = joined.where(F.col("_hd").isNotNull() & (F.col("batch") >= F.lit(first)))
+        _fact_rows(entered, "batch").write.mode("overwrite").partitionBy("batch").parquet(f"{self.path}/fact/apply={apply}")
+        joined.where(F.col("_hd").isNull()).select(*LINE_COLUMNS).write.mode("overwrite").parquet(
+            f"{self.path}/held/apply={apply}")
+        self.spark.createDataFrame([(d, n, apply) for d, n in landed.items() if d >= first], LEDGER).coalesce(1) \
+            .write.mode("append").parquet(f"{self.path}/_ledger")
 
     def fact(self) -> DataFrame:
         """The line fact as merged so far."""
-        return self._read("fact", FACT_SCHEMA).drop("batch").select(*FACT_ITEM_COLUMNS)
+        rows = read_written(self.spark, f"{FACT_SCHEMA}, apply int, batch date", f"{self.path}/fact")
+        current = self._ledger().select(F.col("day").alias("batch"), "apply")
+        return rows.join(current, ["batch", "apply"], "left_semi").select(*FACT_ITEM_COLUMNS)
 
     def held(self) -> DataFrame:
-        """Lines still waiting for their header after the last applied day."""
-        days = self.applied_days()
-        held = self._read("held", TICKET_LINES)
-        return (held.where(F.col("batch") == F.lit(days[-1])) if days else held.where(F.lit(False))).drop("batch")
-
+        """Lines still waiting for their header."""
+        rows = read_written(self.spark, f"{TICKET_LINES}, apply int", f"{self.path}/held")
+        last = self._ledger().agg(F.max("apply").alias("apply"))
+        return rows.join(last, "apply", "left_semi").drop("apply")

@@ -16,7 +16,6 @@ from retail_star.functions.sales import money_sum, priced_amount, sale_date
 from retail_star.operators import sales as S
 from retail_star.operators.asof import asof_join, validity_intervals
 from retail_star.operators.dedup import last_by
-from retail_star.operators.joins import broadcast_if_small
 from retail_star.session import cut_lineage
 
 
@@ -36,8 +35,8 @@ def daily_store_revenue(tickets: DataFrame, lines: DataFrame) -> DataFrame:
 
 def top_products_by_revenue(tickets: DataFrame, lines: DataFrame, k: int = 100) -> DataFrame:
     """The k products with the most revenue (ties by product_id), ranked 1..k."""
-    l = S.lines_having_header(S.distinct_lines(lines), S.distinct_tickets(tickets)).where(
-        F.col("product_id").isNotNull())
+    l = S.lines_having_header(S.distinct_lines(lines, "product_id", "quantity", "price"), S.distinct_tickets(tickets))
+    l = l.where(F.col("product_id").isNotNull())
     per_product = l.groupBy("product_id").agg(
         money_sum(priced_amount()).alias("revenue"),
         F.sum("quantity").cast("bigint").alias("units"),
@@ -169,7 +168,7 @@ def product_pair_affinity(tickets: DataFrame, lines: DataFrame, min_tickets: int
     # of the pairing, and keep their ticket_id partitioning through the checkpoint.
     baskets = cut_lineage(l.where(F.col("product_id").isNotNull()).select("ticket_id", "product_id").distinct())
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    frequent = broadcast_if_small(support.where(F.col("n") >= min_tickets))
+    frequent = support.where(F.col("n") >= min_tickets)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
     a = kept.select("ticket_id", F.col("product_id").alias("product_a"))
     b = kept.select("ticket_id", F.col("product_id").alias("product_b"))

@@ -27,13 +27,13 @@ def ticket_dedup(tickets: DataFrame) -> DataFrame:
 
 def line_dedup(lines: DataFrame) -> DataFrame:
     """Each line once, columns unchanged, lines of unknown tickets included."""
-    return S.distinct_lines(lines).select(*LINE_COLUMNS)
+    others = [c for c in LINE_COLUMNS if c not in ("line_id", "ticket_id")]
+    return S.distinct_lines(lines, *others).select(*LINE_COLUMNS)
 
 
 def line_amounts(lines: DataFrame) -> DataFrame:
     """Every distinct line priced: price x quantity exactly, NULL without a price."""
-    return S.distinct_lines(lines).select("line_id", "ticket_id", "product_id", "quantity", "price",
-                                          line_amount().alias("lineAmount"))
+    return S.distinct_lines(lines, "product_id", "quantity", "price").withColumn("lineAmount", line_amount())
 
 
 def ticket_totals(lines: DataFrame) -> DataFrame:

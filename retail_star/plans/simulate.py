@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from retail_star.functions.draws import MINUTES_BACK, trailing_timestamp, uniform_int
 from retail_star.functions.sales import line_amount, money_sum
 from retail_star.operators.dense_ids import dense_ids
-from retail_star.operators.joins import BROADCAST_MAX_ROWS
 
 # Tickets per bucket of the two-level prefix sum that numbers the lines.
 LINE_ID_BUCKET = 1 << 16
@@ -58,9 +57,8 @@ def indexed_dimension(dim: DataFrame, key: str) -> tuple[DataFrame, int]:
     return numbered, n
 
 
-def _attach(rows: DataFrame, dim: DataFrame, n: int, idx_col: str) -> DataFrame:
-    side = F.broadcast(dim) if n <= BROADCAST_MAX_ROWS else dim
-    return rows.join(side, rows[idx_col] == side["_idx"]).drop("_idx", idx_col)
+def _attach(rows: DataFrame, dim: DataFrame, idx_col: str) -> DataFrame:
+    return rows.join(dim, rows[idx_col] == dim["_idx"]).drop("_idx", idx_col)
 
 
 def simulate_facts(spark: SparkSession, stores: DataFrame, products: DataFrame,
@@ -95,7 +93,7 @@ def simulate_facts(spark: SparkSession, stores: DataFrame, products: DataFrame,
             "ticketId", "customerId", "datetime", *carry, line_no.alias("_line"),
             uniform_int(p.seed, "product", [t, line_no], 0, n_p - 1).alias("_product"),
             uniform_int(p.seed, "quantity", [t, line_no], 1, p.max_quantity).cast("int").alias("quantity"))
-        return _attach(drawn, p_idx, n_p, "_product").withColumn("lineAmount", line_amount())
+        return _attach(drawn, p_idx, "_product").withColumn("lineAmount", line_amount())
 
     items = priced_lines(_with_line_offsets(base), ["_offset"]).select(
         (F.col("_offset") + F.col("_line")).cast("bigint").alias("ticketItemId"),
@@ -109,7 +107,7 @@ def simulate_facts(spark: SparkSession, stores: DataFrame, products: DataFrame,
         F.count(F.lit(1)).cast("int").alias("numProducts"),
         money_sum(F.col("lineAmount")).alias("total_paid"))
     drawn_store = per_ticket.withColumn("_store", uniform_int(p.seed, "store", [t], 0, n_s - 1))
-    fact_tickets = _attach(drawn_store, s_idx, n_s, "_store")
+    fact_tickets = _attach(drawn_store, s_idx, "_store")
     return fact_tickets.select(*HEADER_COLUMNS), items.select(*ITEM_COLUMNS)
 
 
@@ -157,7 +155,7 @@ def sample_dimension(spark: SparkSession, stores: DataFrame, n: int, seed: int)
         return spark.createDataFrame([], "key bigint, storeId string, storeName string, lat double, lon double")
     keys = key_range(spark, n, "key")
     drawn = keys.withColumn("_store", uniform_int(seed, "store", [F.col("key")], 0, n_s - 1))
-    return _attach(drawn, s_idx, n_s, "_store").select("key", "storeId", "storeName", "lat", "lon")
+    return _attach(drawn, s_idx, "_store").select("key", "storeId", "storeName", "lat", "lon")
 
 
 # ---------------------------------------------------------------- validation

@@ -34,8 +34,8 @@ fields as (select kept.crawl_id, kept.category, page, pos,
       when 'NULL' then null
       when 'DOUBLE' then case when json_extract(e, '$.data.id')::double = floor(json_extract(e, '$.data.id')::double)
                               then cast(json_extract(e, '$.data.id')::double as hugeint)::varchar
-                              else json_extract(e, '$.data.id')::varchar end
-      else json_extract(e, '$.data.id')::varchar end as storeId,
+                              else null end
+      else null end as storeId,
   case json_type(e, '$.data.title') when 'VARCHAR' then json_extract_string(e, '$.data.title') when 'NULL' then null
       else json_extract(e, '$.data.title')::varchar end as storeName,
   case when json_type(e, '$.data.lat') in ('UBIGINT', 'BIGINT', 'DOUBLE') then json_extract(e, '$.data.lat')::double

@@ -7,6 +7,7 @@ folder as ``<root>/<name>.parquet`` (a file or a folder of parts).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # One row per crawl run; categories are the requested slugs in priority order.
@@ -76,3 +77,13 @@ def stream_path(spark: SparkSession, path: str, name: str, max_files: int | None
         return reader.parquet(path)
     parent, _, file_name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", file_name).parquet(parent or ".")
+
+
+def read_written(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """The Parquet rows under ``path``, none where nothing was written yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

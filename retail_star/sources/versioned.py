@@ -15,10 +15,11 @@ Nothing is ever deleted; older snapshots stay readable.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_star.sources.tables import read_written
+
 LEDGER_SCHEMA = "batch_key string, version int"
 
 
@@ -29,10 +30,7 @@ class VersionedTable:
         self.schema = schema
 
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/_ledger")
-        except AnalysisException:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return read_written(self.spark, LEDGER_SCHEMA, f"{self.path}/_ledger")
 
     def version(self) -> int:
         row = self.ledger().agg(F.max("version").alias("v")).first()

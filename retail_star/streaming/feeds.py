@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retail_star.operators import pages as P
 from retail_star.plans.dimensions import (PRODUCT_DIM_COLUMNS, STORE_DIM_COLUMNS, dim_products_from_elements,
@@ -45,11 +46,13 @@ def _apply_batch(spark: SparkSession, crawl_runs: DataFrame, state: str, feed: s
         records = P.parse_pages(P.select_pages(batch, crawl_runs, feed), feed)
         # The log is partitioned by run, so re-deriving the touched runs reads only their pages.
         records.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{pages_log}/batch_id={batch_id}")
-        touched = [r["crawl_id"] for r in
-                   spark.read.parquet(f"{pages_log}/batch_id={batch_id}").select("crawl_id").distinct().collect()]
+        # A batch without a wanted page writes no file, so the log is read with a declared schema.
+        written = spark.read.schema(records.schema).parquet(f"{pages_log}/batch_id={batch_id}")
+        touched = [r["crawl_id"] for r in written.select("crawl_id").distinct().collect()]
         if not touched:
             return
-        logged = spark.read.parquet(pages_log).where(F.col("crawl_id").isin(touched)).drop("batch_id")
+        log_schema = T.StructType([*records.schema.fields, T.StructField("batch_id", T.LongType())])
+        logged = spark.read.schema(log_schema).parquet(pages_log).where(F.col("crawl_id").isin(touched)).drop("batch_id")
         mine = logged.repartition(*keys).dropDuplicates([*keys, "page", "fetch_id"])
         kept = P.kept_elements(mine, feed)
         dims = BUILD[feed](kept).select(*DIM_COLUMNS[feed]).withColumn("_marker", F.lit(False))

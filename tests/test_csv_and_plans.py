@@ -1,6 +1,7 @@
 """CSV bytes and round trip; plan shape of the heavy jobs."""
 
 import glob
+import pytest
 from decimal import Decimal
 
 from retail_star import jobs
@@ -58,3 +59,9 @@ def test_line_table_is_shuffled_once_for_header_joins(spark, data_dir):
     line_scans = plan.count("line_id:bigint")
     exchanges = plan.count("Exchange hashpartitioning")
     assert line_scans == 1 and exchanges == 2, plan
+
+
+@pytest.mark.parametrize("job", [jobs.line_amount, jobs.top_products_by_revenue])
+def test_lines_are_not_sorted_to_remove_copies(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan

@@ -31,16 +31,28 @@ def test_catalogue_upsert_is_idempotent(spark, data_dir):
     assert normalized(H.upsert_product_catalogue(spark, path, dims).collect()) == first
 
 
-def test_day_by_day_merge_then_catch_up_equals_the_line_fact(spark, data_dir):
+def test_line_fact_merge_loses_nothing_whatever_lands_when(spark, data_dir):
     root = f"{data_dir}/odd"
     t, l = read_table(spark, root, "tickets"), read_table(spark, root, "ticket_lines")
-    days = sorted(r["d"] for r in t.select(F.col("landed_at").cast("date").alias("d")).distinct().collect())
-    merge = LineFactMerge(spark, work_path(spark, "merge_test"))
-    for day in days[:3]:
-        merge.apply_day(t, l, day)
-    merge.apply_day(t, l, days[1])
-    merge.apply_all(t, l)
-    want = S.pos_fact_ticket_items(t, l)
-    assert normalized(merge.fact().collect()) == normalized(want.select(*merge.fact().columns).collect())
-    held = merge.held().select("line_id")
-    assert normalized(held.collect()) == normalized(S.orphan_lines(t, l).select("line_id").collect())
+    day = F.col("landed_at").cast("date")
+    days = sorted(r["d"] for r in t.select(day.alias("d")).distinct().collect())
+    half = F.pmod(F.xxhash64("ticket_id"), F.lit(2)) == 0
+    path = work_path(spark, "merge_test")
+
+    def merged_equals_fact(tickets, lines):
+        merge = LineFactMerge(spark, path)
+        merge.apply_all(tickets, lines)
+        want = S.pos_fact_ticket_items(tickets, lines)
+        assert normalized(merge.fact().collect()) == normalized(want.select(*merge.fact().columns).collect())
+        assert normalized(merge.held().select("line_id").collect()) == normalized(
+            S.orphan_lines(tickets, lines).select("line_id").collect())
+
+    early = day <= F.lit(days[5])
+    merged_equals_fact(t.where(early & half), l.where(early))
+    merged_equals_fact(t.where(early), l.where(early))  # an applied day gains headers
+    late = early | (day == F.lit(days[9]))
+    merged_equals_fact(t.where(late), l.where(late))
+    # a run that stopped before its ledger entry leaves files that do not count
+    merge = LineFactMerge(spark, path)
+    merge.fact().limit(1).withColumn("batch", F.lit(days[0])).write.partitionBy("batch").parquet(f"{path}/fact/apply=4")
+    merged_equals_fact(t, l)  # days arrive after a newer one

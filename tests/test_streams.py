@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from retail_star.streaming.feeds import current_dims, feed_stream_dims
 from retail_star.plans import dimensions as D
 from retail_star.plans.oracles import load_oracles
 from retail_star.plans import sales as S
@@ -88,3 +89,15 @@ def test_store_hour_revenue_stream_survives_a_restart(spark, data_dir, tmp_path)
                                        stream_path(spark, str(l_in), "ticket_lines", 1), table, ckpt)
     got = SS.current_store_hourly_revenue(spark, table)
     assert compare(got, root, load_oracles()["store_hourly_revenue_stream"]) == []
+
+
+def test_dims_stream_passes_a_batch_without_a_wanted_page(spark, tmp_path):
+    inbox, state, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "state"), str(tmp_path / "checkpoint")
+    runs = spark.createDataFrame([(1, "products", None, 2, ["tea"])],
+                                 "crawl_id long, feed string, started_at timestamp_ntz, max_pages int, categories array<string>")
+    schema = "fetch_id long, crawl_id long, category string, page int, status int, fetched_at timestamp_ntz, body string"
+    for fetch_id, category in ((1, "soap"), (2, "tea")):
+        body = '{"items":[{"id":%d,"title":"made up","price":5}]}' % fetch_id
+        spark.createDataFrame([(fetch_id, 1, category, 0, 200, None, body)], schema).write.mode("append").parquet(inbox)
+        feed_stream_dims(spark, spark.readStream.schema(schema).parquet(inbox), runs, state, checkpoint, "products")
+    assert [r.productId for r in current_dims(spark, state, "products").collect()] == ["2"]
