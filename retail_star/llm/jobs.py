@@ -67,7 +67,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds credentials, in plain or encoded form, with a digest of the plain ones."""
     found = secrets.secret_spans(read(spark, root, "documents"))
     plain = F.filter("secrets", lambda s: s["plain"])
-    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda own: own == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
     return found.select("doc_id", *counts, F.sha2(secrets.joined_spans(plain), 256).alias("base_sha256"),
                         secrets.joined_spans("secrets").alias("spans"))
 

@@ -10,6 +10,7 @@ from retail_star.llm import (
     class_model,
     decontamination,
     html_pages,
+    jobs,
     line_dedup,
     main_text,
     mixing,
@@ -158,6 +159,17 @@ def test_secrets_in_nested_encodings(spark):
     assert sorted(len(r.secrets) for r in secrets.secret_spans(odd).collect()) == [0, 0, 1]
 
 
+def test_secrets_job_counts_and_digests_plain_ones(spark, tmp_path):
+    import hashlib
+    # credentials made up for the test
+    texts = {1: None, 2: "", 3: "token=short password: 'long-enough' AKIA" + "B7" * 8 + " " + "0f" * 12, 4: "é api_key=abcdef%20 " + "a" * 23}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in jobs.document_secrets(spark, str(tmp_path)).collect()}
+    assert {i: (r.n_assign, r.n_access, r.n_hex) for i, r in found.items()} == {1: (0, 0, 0), 2: (0, 0, 0), 3: (1, 1, 1), 4: (1, 0, 0)}
+    for i, spans in {1: "", 3: "assign:12:34,access:36:56,hex:57:81", 4: "assign:2:16"}.items():
+        assert found[i].spans == spans and found[i].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_token_tree_follows_edits():
     count, draw = token_counts.token_counter(token_counts.load_ranks()), random.Random(2)
     for text in ("", "a", "word " * 900, "  spaces   and\n\nlines it's 12345 " * 60):
