@@ -20,8 +20,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_star.plans import catalogue as C
 from retail_star.plans import dimensions as D
 from retail_star.plans import history as H
+from retail_star.plans.competition import store_competition as competition
 from retail_star.plans.incremental import LineFactMerge
 from retail_star.plans import publish as PB
 from retail_star.plans import reports as R
@@ -393,6 +395,29 @@ def feed_landing_latency(spark, root):
     return D.feed_landing_latency(sf, pf, cr)
 
 
+def catalogue_dropouts(spark, root):
+    """Products that sold after product runs stopped listing them, with their last run."""
+    t, l, pf, cr = _tables(spark, root, "tickets", "ticket_lines", "product_feed", "crawl_runs")
+    return C.catalogue_dropouts(t, l, D.P.kept_product_elements(pf, cr))
+
+
+def catalogue_duplicates(spark, root):
+    """Catalogue products listed under several ids with names that differ only in spelling."""
+    return C.catalogue_duplicates(product_catalog_upsert(spark, root))
+
+
+def promotion_reconciliation(spark, root):
+    """Per advertised discount: lines sold, lines charged too much and the amount overcharged."""
+    t, l, d, pf, cr = _tables(spark, root, "tickets", "ticket_lines", "line_discounts", "product_feed", "crawl_runs")
+    return C.promotion_reconciliation(t, l, d, D.product_listings(D.P.kept_product_elements(pf, cr)))
+
+
+def store_competition(spark, root):
+    """Per store: rivals within two kilometres, the nearest one and the customers they share."""
+    (t,) = _tables(spark, root, "tickets")
+    return competition(t, _directory(spark, root))
+
+
 # ---------------------------------------------------------------- simulation
 
 def latest_run(dims: DataFrame):

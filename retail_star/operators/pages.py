@@ -82,7 +82,8 @@ def _store_element(e: Column, i: Column) -> Column:
 
 
 def _product_element(e: Column, i: Column) -> Column:
-    price = J.get(e, "$.price")
+    price, discount = J.get(e, "$.price"), J.get(e, "$.discount_percent")
+    percent = F.try_variant_get(discount, "$", "bigint")
     return F.struct(
         i.cast("int").alias("pos"),
         (~J.is_object(e)).alias("malformed"),
@@ -90,6 +91,7 @@ def _product_element(e: Column, i: Column) -> Column:
         J.text(J.get(e, "$.title")).alias("name"),
         J.coerce_price(price).alias("price"),
         J.is_present(price).alias("has_price"),
+        F.when((J.kind(discount) == "BIGINT") & percent.between(1, 100), percent).cast("int").alias("advertised_percent"),
     )
 
 

@@ -33,6 +33,11 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.repartition("ticket_id").dropDuplicates(["ticket_id", "line_id"])
 
 
+def last_sale_day(tickets: DataFrame) -> str:
+    """The latest sale date as yyyy-MM-dd; without sales, any date."""
+    return str(tickets.agg(F.max(F.col("sold_at").cast("date"))).first()[0] or "1970-01-01")
+
+
 def priced_lines(lines: DataFrame) -> DataFrame:
     """Lines with lineAmount = price x quantity (NULL without a price)."""
     return lines.withColumn("lineAmount", line_amount())
@@ -66,4 +71,4 @@ def lines_having_header(lines: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 __all__ = ["distinct_tickets", "distinct_lines", "priced_lines", "ticket_line_totals",
-           "headers_with_totals", "lines_with_header", "lines_having_header", "money_sum"]
+           "headers_with_totals", "lines_with_header", "lines_having_header", "last_sale_day", "money_sum"]

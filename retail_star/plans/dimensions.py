@@ -46,18 +46,23 @@ def dim_stores(store_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
 def product_winners(kept: DataFrame) -> DataFrame:
     """First row per (run, productId) in (category_rank, page, pos) order, before the null filter."""
     return keep_first(kept, ["crawl_id", "productId"], ["category_rank", "page", "pos"],
-                      ["name", "price", "has_price", "category", "started_at"])
+                      ["name", "price", "has_price", "category", "started_at", "advertised_percent"])
 
 
-def dim_products_from_elements(kept: DataFrame) -> DataFrame:
-    """Winners with an id and a price.
+def product_listings(kept: DataFrame) -> DataFrame:
+    """Winners with an id and a price, with the discount they advertised.
 
     The filter follows the keep-first, so a product whose first listing lacks a
     price is dropped even when a later listing has one.
     """
     winners = product_winners(kept)
     return (winners.where(F.col("productId").isNotNull() & F.col("has_price"))
-            .select(*PRODUCT_DIM_COLUMNS, "started_at"))
+            .select(*PRODUCT_DIM_COLUMNS, "started_at", "advertised_percent"))
+
+
+def dim_products_from_elements(kept: DataFrame) -> DataFrame:
+    """The product dimension's rows with their run's started_at."""
+    return product_listings(kept).drop("advertised_percent")
 
 
 def dim_products(product_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:

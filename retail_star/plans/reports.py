@@ -194,15 +194,10 @@ def price_deviation_lines(tickets: DataFrame, lines: DataFrame, product_dims: Da
     intervals = validity_intervals(points, "productId", "started_at", ["price"])
     events = S.lines_with_header(S.distinct_lines(lines), S.distinct_tickets(tickets), ["sold_at"]).where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull())
-    last_day = events.agg(F.max(F.col("sold_at").cast("date")).alias("d")).first()["d"]
-    if last_day is None:
-        return events.select("line_id", "product_id", "sold_at", "price",
-                             F.col("price").alias("catalogue_price"),
-                             F.col("price").cast("decimal(19,2)").alias("deviation")).where(F.lit(False))
     joined = asof_join(events.select("line_id", "product_id", "sold_at", "price"), "product_id", "sold_at",
                        intervals.select("productId", "valid_from", "valid_to",
                                         F.col("price").alias("catalogue_price")),
-                       "productId", str(last_day))
+                       "productId", S.last_sale_day(tickets))
     return (joined.where(F.col("price") != F.col("catalogue_price"))
             .select("line_id", "product_id", "sold_at", "price", "catalogue_price",
                     (F.col("price") - F.col("catalogue_price")).cast("decimal(19,2)").alias("deviation")))

@@ -33,6 +33,8 @@ TICKET_LINES = (
     "line_id bigint, ticket_id bigint, product_id string, quantity int, price decimal(18,2), "
     "landed_at timestamp_ntz"
 )
+# List prices of the sale lines sold at a discount.
+LINE_DISCOUNTS = "line_id bigint, list_price decimal(18,2), discount_percent int"
 
 SCHEMAS = {
     "crawl_runs": CRAWL_RUNS,
@@ -40,6 +42,7 @@ SCHEMAS = {
     "product_feed": PRODUCT_FEED,
     "tickets": TICKETS,
     "ticket_lines": TICKET_LINES,
+    "line_discounts": LINE_DISCOUNTS,
 }
 
 def table_path(root: str, name: str) -> str:

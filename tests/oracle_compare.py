@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["crawl_runs", "store_feed", "product_feed", "tickets", "ticket_lines"]
+TABLES = ["crawl_runs", "store_feed", "product_feed", "tickets", "ticket_lines", "line_discounts"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
