@@ -124,8 +124,8 @@ def _may_link(percent: int):
         for x, y, n, m in zip(a, b, n_a, n_b, strict=True):
             x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
             while len(x) != len(y):  # a wider bitmap folds onto a narrower one
-                x, y = (x, y) if len(x) > len(y) else (y, x)
-                n, m = (n, m) if len(x) > len(y) else (m, n)
+                if len(x) < len(y):
+                    x, y, n, m = y, x, m, n
                 x = x[:len(x) // 2] | x[len(x) // 2:]
             only_x, only_y = int(np.bitwise_count(x & ~y).sum()), int(np.bitwise_count(y & ~x).sum())
             out.append(_enough(min(n - only_x, m - only_y), n, m, percent))

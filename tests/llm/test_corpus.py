@@ -109,6 +109,16 @@ def test_groups_equal_all_pairs(docs, rows, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_texts_link_across_bitmap_widths(spark):
+    # made-up words; 120 and 140 shingles have bitmaps of different width, and so have 500 and 580
+    texts = {(name, n): " ".join(f"{name}{i}" for i in range(n + 4)) for name, sizes in (("a", (120, 140)), ("b", (500, 580))) for n in sizes}
+    sets = {k: near_duplicates.shingles(near_duplicates.lower_words(t)) for k, t in texts.items()}
+    pairs = [(near_duplicates._bitmap(sets[a]), near_duplicates._bitmap(sets[b]), len(sets[a]), len(sets[b]))
+             for small, large in ((("a", 120), ("a", 140)), (("b", 500), ("b", 580))) for a, b in ((small, large), (large, small))]
+    table = spark.createDataFrame(pairs, "a binary, b binary, n_a long, n_b long")
+    assert [r[0] for r in table.select(near_duplicates._may_link(80)("a", "b", "n_a", "n_b")).collect()] == [True] * 4
+
+
 def test_leaks_equal_plain_containment(spark, docs, rows):
     items = [(0, " ".join(rows[7][1].split()[2000:2030])), (1, "never seen in any of these texts at all"), (2, None), (None, "x"), (3, "ONE")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
