@@ -128,7 +128,7 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int, bool]]:
     spans = set(plain)
     if "%" in text or "\\" in text or BASE64.search(text):
         places = np.arange(len(text) + 1)
-        work, seen = [Layer(text, places[:-1], places[1:])], {text}
+        work, seen = [Layer(text, places[:-1], places[1:])], set()
         while work:
             layer = work.pop()
             if layer.text is not text:
@@ -138,8 +138,8 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int, bool]]:
             inner = [layer.unescaped(URL_ESCAPES, _url_plain), layer.unescaped(UNICODE_ESCAPES, _unicode_plain),
                      *layer.unpacked()]
             for found in inner:
-                if found and found.text not in seen:
-                    seen.add(found.text)
+                if found and (key := (found.text, *found.origin(0, len(found.text)))) not in seen:
+                    seen.add(key)
                     work.append(found)
     return [(start, KINDS[kind], end, (start, kind, end) in plain) for start, kind, end in sorted(spans)]
 

@@ -169,6 +169,16 @@ def test_secrets_in_nested_encodings(spark):
     assert sorted(len(r.secrets) for r in secrets.secret_spans(odd).collect()) == [0, 0, 1]
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    import base64
+    import gzip
+    secret = b'token = "abc123def456"'  # made up for the test
+    for data in (secret, gzip.compress(secret, mtime=0)):
+        hidden = base64.b64encode(data).decode()
+        found = secrets.find_secrets(f"first {hidden} then {hidden}")
+        assert len(found) == 2 and found[0][2] <= 6 + len(hidden) < found[1][0]
+
+
 def test_secrets_job_counts_and_digests_plain_ones(spark, tmp_path):
     import hashlib
     # credentials made up for the test
