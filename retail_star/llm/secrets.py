@@ -11,12 +11,14 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,10 @@ MIN_VALUE = 6
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-MAX_UNPACKED = 1 << 24  # bytes kept of one compressed layer, so that no archive can exhaust a task
+# A character that neither a secret nor an encoded run can contain.
+BREAK = re.compile(r"""[^A-Za-z0-9+/_.=%\\:"'\x20-]""")
+PIECE = 1 << 24  # compressed layers are read in pieces of about this size, so that no archive can exhaust a task
+OVERLAP = 1 << 16
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
@@ -68,43 +73,85 @@ class Layer:
         return Layer("".join(parts), np.concatenate([*starts, self.starts[at:]]), np.concatenate([*ends, self.ends[at:]]))
 
     def unpacked(self) -> Iterator[Layer]:
-        """A layer for each base64 run that holds readable or compressed text."""
+        """The layers that base64 runs hold, plain or compressed; a large compressed one comes in pieces."""
         for m in BASE64.finditer(self.text):
             packed = m.group().rstrip("=").replace("-", "+").replace("_", "/")
             try:
                 data = base64.b64decode(packed + "=" * (-len(packed) % 4))
             except binascii.Error:
                 continue
-            plain = _decompressed(data)
-            try:
-                text = (plain or data).decode("utf-8")
-            except UnicodeDecodeError:
-                continue
-            if not text or not all(c.isprintable() or c.isspace() for c in text):
-                continue
-            if plain is None:
+            compressed = False
+            for text in _texts(_decompressed(data)):
+                compressed = True
+                first, end = self.origin(m.start(), m.end())
+                yield Layer(text, np.broadcast_to(first, len(text)), np.broadcast_to(end, len(text)))
+            if not compressed:
+                # each byte that is not UTF-8 becomes one lone surrogate
+                text = data.decode("utf-8", "surrogateescape")
+                points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+                widths = 1 + (points >= 0x80).astype(np.int64) + (points >= 0x800) + (points >= 0x10000)
+                widths[(points >= 0xD800) & (points < 0xE000)] = 1
                 # byte k lies in base64 characters k * 4 // 3 and the one after
-                widths = np.fromiter((len(c.encode()) for c in text), np.int64, len(text))
                 last = np.cumsum(widths)
                 low, high = (last - widths) * 4 // 3, np.minimum((last * 4 + 2) // 3, len(packed))
                 yield Layer(text, self.starts[m.start() + low], self.ends[m.start() + high - 1])
-            else:
-                first, end = self.origin(m.start(), m.end())
-                yield Layer(text, np.full(len(text), first), np.full(len(text), end))
-
 
-def _decompressed(data: bytes) -> bytes | None:
-    """What gzip, zlib or bzip2 data holds; None for other data."""
-    if data[:3] == b"BZh":
-        unpack = bz2.BZ2Decompressor()
-    elif data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0):
-        unpack = zlib.decompressobj(wbits=47)
-    else:
-        return None
-    try:
-        return unpack.decompress(data, MAX_UNPACKED) or None
-    except (OSError, zlib.error):
-        return None
+    def inner(self) -> Iterator[Layer]:
+        """All layers one encoding further in, made one at a time."""
+        for pattern, decode in ((URL_ESCAPES, _url_plain), (UNICODE_ESCAPES, _unicode_plain)):
+            if found := self.unescaped(pattern, decode):
+                yield found
+        yield from self.unpacked()
+
+    def key(self) -> tuple[bytes, int, int]:
+        """Tells layers apart by text and place, so that a repeated secret is found wherever it stands."""
+        return xxhash.xxh3_128_digest(self.text.encode("utf-8", "surrogatepass")), *self.origin(0, len(self.text))
+
+
+def _decompressed(data: bytes) -> Iterator[bytes]:
+    """What gzip, zlib or bzip2 data holds, all members, in pieces; nothing for other data."""
+    members = 0
+    while data:
+        if data[:3] == b"BZh":
+            unpack = bz2.BZ2Decompressor()
+        elif data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0):
+            unpack = zlib.decompressobj(wbits=47)
+        else:
+            if members:
+                yield data
+            return
+        try:
+            while not unpack.eof:
+                piece = unpack.decompress(data, PIECE)
+                data = getattr(unpack, "unconsumed_tail", b"")
+                if piece:
+                    yield piece
+                elif not data:
+                    break
+        except (OSError, zlib.error):
+            return
+        members += 1
+        data = unpack.unused_data.lstrip(b"\0")
+
+
+def _texts(pieces: Iterator[bytes]) -> Iterator[str]:
+    """The pieces as text, cut where no secret or encoded run is divided.
+
+    Where a piece has no such place, the next one repeats its end.
+    """
+    decoder = codecs.getincrementaldecoder("utf-8")("surrogateescape")
+    held, fresh = "", False
+    for piece in pieces:
+        held += decoder.decode(piece)
+        fresh = True
+        if len(held) >= PIECE:
+            found = BREAK.search(held[::-1])
+            cut = len(held) - found.start() if found else len(held)
+            yield held[:cut]
+            held, fresh = (held[cut:], cut < len(held)) if found else (held[(cut - OVERLAP) // 4 * 4:], False)
+    held += decoder.decode(b"", True)
+    if held and fresh:
+        yield held
 
 
 def _url_plain(run: str) -> str:
@@ -128,19 +175,18 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int, bool]]:
     spans = set(plain)
     if "%" in text or "\\" in text or BASE64.search(text):
         places = np.arange(len(text) + 1)
-        work, seen = [Layer(text, places[:-1], places[1:])], set()
+        whole = Layer(text, places[:-1], places[1:])
+        work, seen = [whole.inner()], {whole.key()}
         while work:
-            layer = work.pop()
-            if layer.text is not text:
+            layer = next(work[-1], None)
+            if layer is None:
+                work.pop()
+            elif layer.text and (key := layer.key()) not in seen:
+                seen.add(key)
                 for start, kind, end in scan(layer.text):
                     first, last = layer.origin(start, end)
                     spans.add((first, kind, last))
-            inner = [layer.unescaped(URL_ESCAPES, _url_plain), layer.unescaped(UNICODE_ESCAPES, _unicode_plain),
-                     *layer.unpacked()]
-            for found in inner:
-                if found and (key := (found.text, *found.origin(0, len(found.text)))) not in seen:
-                    seen.add(key)
-                    work.append(found)
+                work.append(layer.inner())
     return [(start, KINDS[kind], end, (start, kind, end) in plain) for start, kind, end in sorted(spans)]
 
 

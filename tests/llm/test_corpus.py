@@ -179,6 +179,23 @@ def test_every_copy_of_an_encoded_secret_is_found():
         assert len(found) == 2 and found[0][2] <= 6 + len(hidden) < found[1][0]
 
 
+def test_layers_are_scanned_whole():
+    import base64
+    import bz2
+    import gzip
+    secret = b'token = "abc123def456"'  # made up for the test, as is the odd text around it
+    filler = "\u00e9 nothing here\n".encode() * (1 << 20)
+    layers = [odd + secret for odd in (b"\xef\xbb\xbf", b"\0", b"\xff\xfe", b"\x1b[0m", "\u00ad\u200b".encode())]
+    layers += [pack(b"first member ") + pack(secret) for pack in (gzip.compress, bz2.compress)]
+    layers.append(gzip.compress(filler + secret))
+    layers += [gzip.compress(b"a" * (secrets.PIECE - 9) + secret), gzip.compress(b"\xff" + secret)]
+    for data in layers:
+        hidden = base64.b64encode(data).decode()
+        found = secrets.find_secrets(f"before {hidden} after")
+        assert [(kind, plain) for _, kind, _, plain in found if kind == "assign"] == [("assign", False)]
+        assert all(7 <= start < end <= 7 + len(hidden) for start, _, end, _ in found)
+
+
 def test_secrets_job_counts_and_digests_plain_ones(spark, tmp_path):
     import hashlib
     # credentials made up for the test
