@@ -22,11 +22,16 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 NAME_PART = re.compile(r"[a-z]+")
 
 # Elements whose content is no text of the page.
-HIDDEN = {"script", "style", "title", "template", "svg", "textarea", "select", "iframe", "object", "math"}
+HIDDEN = {"script", "style", "title", "template", "svg", "textarea", "select", "iframe"}
+NESTING = {"template", "svg", "select"}  # those whose content is markup; that of the others runs to the next closing tag
 # Elements that stand inside a line of text; all others end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
-          "var", "wbr", "br"}
+          "var", "wbr", "br", "object", "param"}
+# The elements of formulas, which stand inside a line as well.
+INLINE |= {"math", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded",
+           "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable",
+           "mtd", "mtext", "mtr", "munder", "munderover", "none", "semantics", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # An opening tag of the key closes open elements of the listed kinds.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -41,6 +46,24 @@ class Block:
     main: bool
 
 
+def _is_empty(tag: str, attributes: str) -> bool:
+    return tag == "svg" and attributes.endswith("/")
+
+
+def _hidden_ends(page: str, tag: str) -> dict[int, int]:
+    """Where the content of each hidden element of a kind ends, by where it starts; unclosed ones are left out."""
+    ends, opened = {}, []
+    for m in TOKEN.finditer(page):
+        if not m.group(2) or m.group(2).lower() != tag:
+            continue
+        if not m.group(1):
+            if not _is_empty(tag, m.group(3)):
+                opened.append(m.end())
+        elif opened:
+            ends[opened.pop()] = m.end()
+    return ends
+
+
 def leaf_blocks(page: str | None) -> list[Block]:
     """The blocks of a page in order, character references decoded, white space turned into single spaces."""
     blocks: list[Block] = []
@@ -48,6 +71,8 @@ def leaf_blocks(page: str | None) -> list[Block]:
     parts: list[str] = []
     state = {"linked": 0, "link": 0}
     page = page or ""
+    ends: dict[str, dict[int, int]] = {}
+    unclosed: set[str] = set()
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -67,9 +92,18 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if not m.group(2):
             continue
         tag, closing, attributes = m.group(2).lower(), bool(m.group(1)), m.group(3)
-        if tag in HIDDEN and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+        if tag in NESTING and not closing:
+            if tag not in ends:
+                ends[tag] = _hidden_ends(page, tag)
+            at = ends[tag].get(at, at)
+        elif tag in HIDDEN and not closing:
+            end = None if tag in unclosed else re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+            if end:
+                at = end.end()
+            elif tag in ("script", "style"):
+                at = len(page)
+            else:
+                unclosed.add(tag)
         elif tag in INLINE:
             if tag == "a":
                 state["link"] = int(not closing)

@@ -237,6 +237,15 @@ def test_main_text_of_unseen_layouts():
     assert main_text.main_text(None, model) == main_text.main_text("", model) == ""
 
 
+def test_unclosed_and_empty_elements_hide_no_text():
+    text = lambda page: [b.text for b in main_text.leaf_blocks(page)]
+    for tag in ("<svg/>", '<svg class="i" />', "<math/>", "<object>", "<select>", "<textarea>", "<iframe>"):
+        assert text(f"<p>one {tag}two</p><p>three</p>") == ["one two", "three"]
+    assert text("<p>one <select>two</p><p><select><option>x</select>three</p>") == ["one two", "three"]
+    assert text("<p>one <svg><svg/><svg>x</svg>y</svg>two</p><script>x") == ["one two"]
+    assert text("<p>where <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds, <object data=x>as drawn</object></p>") == ["where a=2 holds, as drawn"]
+
+
 def test_pipeline_keeps_document_columns(spark, docs, tmp_path):
     root = str(tmp_path)
     docs.write.parquet(f"{root}/documents.parquet")
