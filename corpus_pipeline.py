@@ -25,19 +25,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return out.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own, written so that every reader sees the same numbers."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def _as_documents(rows: DataFrame) -> DataFrame:
+    """Row numbers in place of ids, which may be missing or repeated."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
 
-    Rows that repeat an id stay or go together; rows without one stay.
-    """
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of each group of near-duplicates, the one with the smallest id; a missing id counts as the largest."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(_as_documents(rows)).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = decontamination.leaks(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = decontamination.leaks(_as_documents(rows), read(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

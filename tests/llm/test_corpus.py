@@ -255,3 +255,14 @@ def test_pipeline_keeps_document_columns(spark, docs, tmp_path):
         assert stage(spark, docs, root).columns == docs.columns
     result = corpus_pipeline.run(spark, root)
     assert result.count() > 0
+
+
+def test_verdicts_reach_rows_with_repeated_or_missing_ids(spark, tmp_path):
+    text, item = "one two three four five six seven", "a b c d e f"
+    rows = [(2, text), (1, text), (1, text), (None, text), (3, "other"), (3, f"{item} g"), (None, item), (None, "rest"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = lambda stage: sorted((tuple(r) for r in stage(spark, docs, str(tmp_path)).collect()), key=str)
+    once = [(1, text), *rows[4:]]
+    assert left(corpus_pipeline.drop_near_duplicates) == sorted(once, key=str)
+    assert left(corpus_pipeline.drop_benchmark_leaks) == sorted([r for r in rows if item not in (r[1] or "")], key=str)
