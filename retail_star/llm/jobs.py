@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.llm import (
+    additive_model,
     class_model,
     decontamination,
+    divergence,
     html_pages,
     line_dedup,
     main_text,
@@ -20,6 +22,8 @@ from retail_star.llm import (
 )
 from retail_star.llm.text import read
 
+GOOD_FROM = 0.3  # a document is kept unless it is clearly poor
+
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether the learned rules keep it."""
@@ -81,3 +85,17 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, before and after personal data is masked."""
     return token_counts.token_counts(read(spark, root, "documents"), token_counts.load_ranks())
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is of good quality; a fifth of all documents is never learned from."""
+    docs = read(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = additive_model.learn(docs.where(~held_out), read(spark, root, "labels"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), additive_model.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms each one overuses."""
+    return divergence.source_divergence(read(spark, root, "documents"))
