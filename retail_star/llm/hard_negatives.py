@@ -249,9 +249,9 @@ def hard_negatives(rows: DataFrame, positives: int = 5, negatives: int = 10, low
 
     blocks = _write_blocks(usable, width)
     sizes = sorted((r.number, r.anchors) for r in blocks.select("number", "anchors").collect())
-    numbers, groups, held = [n for n, _ in sizes], [], GROUP_ANCHORS
+    numbers, groups, held = [n for n, _ in sizes], [], 0
     for number, count in sizes:
-        if held + count > GROUP_ANCHORS:
+        if not groups or held + count > GROUP_ANCHORS:
             groups.append([number, number])
             held = 0
         groups[-1][1], held = number, held + count

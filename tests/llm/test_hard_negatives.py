@@ -49,6 +49,12 @@ def test_many_blocks_and_groups_of_anchors(spark, rows, monkeypatch):
     assert {tuple(r) for r in found.collect()} == _plain(rows, 2, 3)
 
 
+def test_anchors_only_in_the_last_blocks(spark, monkeypatch):
+    monkeypatch.setattr(H, "BLOCK_ROWS", 4)
+    some = [(i, i % 2, [float(i), 1.0], i == 39, "x") for i in range(40)]
+    assert {tuple(r) for r in H.hard_negatives(spark.createDataFrame(some, SCHEMA)).collect()} == _plain(some)
+
+
 def test_no_rows_or_no_anchors(spark, rows):
     assert H.hard_negatives(spark.createDataFrame([], SCHEMA)).count() == 0
     assert H.hard_negatives(spark.createDataFrame([(1, 1, [1.0], False, "x")], SCHEMA)).count() == 0
