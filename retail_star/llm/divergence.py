@@ -25,7 +25,7 @@ MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 SMOOTHING = 5
 UNIT = 10**9  # shares are whole numbers of billionths
-BUCKET_ROWS = 400_000  # counts in one bucket of terms, about
+BUCKET_ROWS = 50_000  # counts in one bucket of terms, about
 FLUSH = 300_000  # distinct terms a task holds before it hands on their counts
 
 # Terms are runs of ASCII letters and non-ASCII characters; every other byte separates.
