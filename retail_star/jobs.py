@@ -21,18 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.plans import catalogue as C
+from retail_star.plans import customers as CU
 from retail_star.plans import dimensions as D
+from retail_star.plans import forecast as FC
 from retail_star.plans import history as H
+from retail_star.plans import overlap as OV
+from retail_star.plans import prices as PR
+from retail_star.plans import recommendations as RC
 from retail_star.plans.competition import store_competition as competition
 from retail_star.plans.incremental import LineFactMerge
 from retail_star.plans import publish as PB
 from retail_star.plans import reports as R
 from retail_star.plans import sales as S
 from retail_star.plans import simulate as SIM
+from retail_star.plans import warehouse as WH
+from retail_star.plans.store_days import unusual_sales_days as unusual_days
 from retail_star.session import prepare, work_path
 from retail_star.sources.tables import read_table, stream_table
 from retail_star.streaming import feeds as SF
 from retail_star.streaming import sales as SS
+from retail_star.streaming import silence as SL
 
 AUDIT_FRACTION = 0.05
 AUDIT_SEED = 42
@@ -418,6 +426,74 @@ def store_competition(spark, root):
     return competition(t, _directory(spark, root))
 
 
+def price_elasticity(spark, root):
+    """How strongly each product's daily units answer to its price."""
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    return PR.price_elasticity(t, l)
+
+
+def price_index(spark, root):
+    """Weekly price index per category, unaffected by changes in what is bought."""
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    return PR.price_index(t, l, _catalogue(spark, root))
+
+
+def unusual_sales_days(spark, root):
+    """Days on which a store earned far more or less than usual for it on that weekday."""
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    return unusual_days(t, l)
+
+
+def customer_survival(spark, root):
+    """Per store, how long the customers it won stay active before they lapse."""
+    (t,) = _tables(spark, root, "tickets")
+    return CU.customer_survival(t)
+
+
+def purchase_sequences(spark, root):
+    """Products that many customers buy one after another over several sales."""
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    return CU.purchase_sequences(t, l)
+
+
+def customer_segments(spark, root):
+    """Customers in five groups alike in how recently, how often and for how much they buy."""
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    return CU.customer_segments(t, l)
+
+
+def product_recommendations(spark, root):
+    """Ten products for each customer that they have not bought, from customers with similar taste."""
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    return RC.product_recommendations(t, l)
+
+
+def product_demand_forecast(spark, root):
+    """Units of every product expected on each of the next seven days; errors on withheld days are written beside them."""
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    forecast, errors = FC.product_demand_forecast(t, l)
+    path = work_path(spark, "demand_forecast")
+    errors.write.parquet(f"{path}/errors")
+    forecast.write.parquet(f"{path}/forecast")
+    return spark.read.parquet(f"{path}/forecast")
+
+
+def customer_overlap_sketches(spark, root, state=None, from_date=None, to_date=None):
+    """Estimated customers that store types share; ``state`` is a folder whose daily summaries are added to."""
+    (t,) = _tables(spark, root, "tickets")
+    path = state or work_path(spark, "customer_summaries")
+    OV.add_daily_summaries(spark, path, t)
+    return OV.customer_overlap(spark, path, _directory(spark, root), from_date, to_date)
+
+
+def sales_warehouse_load(spark, root, warehouse=None):
+    """The warehouse's sales fact after loading all recorded sales; ``warehouse`` is a folder that keeps earlier loads."""
+    t, l = _tables(spark, root, "tickets", "ticket_lines")
+    stores = H.store_history_scd2(_store_dims(spark, root, written=False))
+    prices = H.product_price_history(_product_dims(spark, root, written=False))
+    return WH.load_sales(spark, warehouse or work_path(spark, "warehouse"), t, l, stores, prices)
+
+
 # ---------------------------------------------------------------- simulation
 
 def latest_run(dims: DataFrame):
@@ -586,3 +662,11 @@ def product_feed_stream_dims(spark, root):
     state, checkpoint = work_path(spark, "product_dims_stream"), work_path(spark, "product_dims_checkpoint")
     SF.feed_stream_dims(spark, stream_table(spark, root, "product_feed"), cr, state, checkpoint, SF.P.PRODUCTS)
     return SF.current_dims(spark, state, SF.P.PRODUCTS)
+
+
+def store_silence_stream(spark, root, state=None):
+    """Silences of every store after streaming all headers; a later call with the same ``state`` folder goes on from there."""
+    prepare(spark)
+    path = state or work_path(spark, "store_silence")
+    SL.store_silence_stream(stream_table(spark, root, "tickets"), path, f"{path}/checkpoint")
+    return SL.store_silences(spark, path)

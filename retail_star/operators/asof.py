@@ -44,3 +44,18 @@ def asof_join(events: DataFrame, event_key: str, event_time: str, intervals: Dat
             & (by_day["valid_from"] <= ev[event_time])
             & (by_day["valid_to"].isNull() | (ev[event_time] < by_day["valid_to"])))
     return ev.join(by_day, cond).drop(by_day["_day"]).drop(ev["_day"])
+
+
+def value_in_force(events: DataFrame, event_key: str, event_time: str, points: DataFrame, key: str,
+                   order_by: list[str], value: str, default) -> DataFrame:
+    """Every event with ``value`` of its key's last point at or before ``event_time``, else ``default``.
+
+    ``order_by`` names the point's time, then what breaks ties. All points of a key
+    travel in one sorted array, so the join is on the key alone and no interval is
+    expanded. A key has as many points as its value had changes.
+    """
+    steps = points.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        F.sort_array(F.collect_list(F.struct(*order_by, F.col(value).alias("_value")))).alias("_steps"))
+    past = F.filter("_steps", lambda p: p[order_by[0]] <= F.col(event_time))
+    joined = events.join(steps, F.col(event_key) == F.col("_key"), "left")
+    return joined.withColumn(value, F.coalesce(F.try_element_at(past, F.lit(-1))["_value"], F.lit(default))).drop("_key", "_steps")

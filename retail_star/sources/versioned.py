@@ -55,3 +55,28 @@ class VersionedTable:
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.path}/_ledger")
         return v
+
+
+class AppendedTable:
+    """A table that grows by whole loads: ``<path>/load=<n>`` and a ledger of the finished ones.
+
+    A load that stopped half-way is in no ledger, so readers never see it and the next
+    load takes its place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+
+    def loads(self) -> list[int]:
+        """Numbers of the finished loads, one for each call of ``append``."""
+        return sorted(r.load for r in read_written(self.spark, "load int", f"{self.path}/_ledger").collect())
+
+    def current(self) -> DataFrame:
+        finished = self.loads()
+        rows = read_written(self.spark, f"{self.schema}, load int", self.path)
+        return rows.where(F.col("load").isin(finished)).drop("load")
+
+    def append(self, df: DataFrame, *partition_by: str) -> None:
+        number = max(self.loads(), default=0) + 1
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/load={number}")
+        self.spark.createDataFrame([(number,)], "load int").coalesce(1).write.mode("append").parquet(f"{self.path}/_ledger")
