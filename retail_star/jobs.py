@@ -4,13 +4,11 @@ A job loads the tables it needs with their declared schemas, runs one plan and
 returns its result as a DataFrame. Jobs whose purpose is to produce a table
 write it under the session's shared folder and return the table as read back,
 which also cuts the lineage for whatever runs next.
+Jobs that keep something between calls take the folder to keep it in; without one
+each call starts afresh in a new folder.
 
 Jobs that need a store run and a product run use the latest runs (by
-started_at, then crawl_id) whose dimensions have rows. Simulation generates
-at least the documented workload of 500,000 sales by 50,000 customers, and as
-many sales and customers as the recorded tables hold when they hold more, so
-the simulated volume follows the data; it is anchored at the later start time
-of the runs used.
+started_at, then crawl_id) whose dimensions have rows.
 """
 
 from __future__ import annotations
@@ -36,7 +34,7 @@ from retail_star.plans import sales as S
 from retail_star.plans import simulate as SIM
 from retail_star.plans import warehouse as WH
 from retail_star.plans.store_days import unusual_sales_days as unusual_days
-from retail_star.session import prepare, work_path
+from retail_star.session import prepare, work_path, written
 from retail_star.sources.tables import read_table, stream_table
 from retail_star.streaming import feeds as SF
 from retail_star.streaming import sales as SS
@@ -54,27 +52,20 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table under the shared folder and return it read back."""
-    path = work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 # ---------------------------------------------------------------- dimensions
 
-def _store_dims(spark: SparkSession, root: str, written: bool = True) -> DataFrame:
+def _store_dims(spark: SparkSession, root: str, kept: bool = True) -> DataFrame:
     """Every store run's dimension with started_at; written once when the caller reuses it."""
     sf, cr = _tables(spark, root, "store_feed", "crawl_runs")
     dims = D.dim_stores_from_elements(D.P.kept_store_elements(sf, cr))
-    return materialize(spark, dims, "store_dims") if written else dims
+    return written(dims, "store_dims") if kept else dims
 
 
-def _product_dims(spark: SparkSession, root: str, written: bool = True) -> DataFrame:
+def _product_dims(spark: SparkSession, root: str, kept: bool = True) -> DataFrame:
     """Every product run's dimension with started_at; written once when the caller reuses it."""
     pf, cr = _tables(spark, root, "product_feed", "crawl_runs")
     dims = D.dim_products_from_elements(D.P.kept_product_elements(pf, cr))
-    return materialize(spark, dims, "product_dims") if written else dims
+    return written(dims, "product_dims") if kept else dims
 
 
 def landed_page_scan(spark, root):
@@ -120,7 +111,7 @@ def dim_products_build(spark, root):
 def products_incomplete(spark, root):
     """Product winners dropped for a missing id or price, written apart for audit."""
     pf, cr = _tables(spark, root, "product_feed", "crawl_runs")
-    return materialize(spark, D.products_incomplete(pf, cr), "products_incomplete")
+    return written(D.products_incomplete(pf, cr), "products_incomplete")
 
 
 def price_coercion(spark, root):
@@ -161,34 +152,32 @@ def store_coordinate_check(spark, root):
 
 # ---------------------------------------------------------------- across runs
 
-def store_directory_upsert(spark, root):
-    """All store runs upserted into a versioned directory; the latest run wins per store."""
-    dims = _store_dims(spark, root)
-    return H.upsert_store_directory(spark, work_path(spark, "store_directory"), dims)
+def store_directory_upsert(spark, root, state=None):
+    """All store runs upserted into the directory kept in folder ``state``; the latest run wins per store."""
+    return H.upsert_store_directory(spark, state or work_path(spark, "store_directory"), _store_dims(spark, root))
 
 
-def product_catalog_upsert(spark, root):
-    """All product runs upserted into a versioned catalogue; the latest run wins per product."""
-    dims = _product_dims(spark, root)
-    return H.upsert_product_catalogue(spark, work_path(spark, "product_catalogue"), dims)
+def product_catalog_upsert(spark, root, state=None):
+    """All product runs upserted into the catalogue kept in folder ``state``; the latest run wins per product."""
+    return H.upsert_product_catalogue(spark, state or work_path(spark, "product_catalogue"), _product_dims(spark, root))
 
 
 def store_history_scd2(spark, root):
     """Every version of each store's attributes as validity intervals, written as a table."""
-    return materialize(spark, H.store_history_scd2(_store_dims(spark, root, written=False)), "store_history")
+    return written(H.store_history_scd2(_store_dims(spark, root, kept=False)), "store_history")
 
 
 def product_price_history(spark, root):
     """Each product's first price and every change between the runs that list it."""
-    return H.product_price_history(_product_dims(spark, root, written=False))
+    return H.product_price_history(_product_dims(spark, root, kept=False))
 
 
 def _directory(spark, root) -> DataFrame:
-    return H.store_directory(_store_dims(spark, root, written=False))
+    return H.store_directory(_store_dims(spark, root, kept=False))
 
 
 def _catalogue(spark, root) -> DataFrame:
-    return H.product_catalogue(_product_dims(spark, root, written=False))
+    return H.product_catalogue(_product_dims(spark, root, kept=False))
 
 
 # ---------------------------------------------------------------- recorded sales
@@ -196,13 +185,13 @@ def _catalogue(spark, root) -> DataFrame:
 def ticket_dedup(spark, root):
     """Each sale header once, written as a table."""
     (t,) = _tables(spark, root, "tickets")
-    return materialize(spark, S.ticket_dedup(t), "tickets_distinct")
+    return written(S.ticket_dedup(t), "tickets_distinct")
 
 
 def line_dedup(spark, root):
     """Each sale line once, written as a table."""
     (l,) = _tables(spark, root, "ticket_lines")
-    return materialize(spark, S.line_dedup(l), "lines_distinct")
+    return written(S.line_dedup(l), "lines_distinct")
 
 
 def line_amount(spark, root):
@@ -238,20 +227,21 @@ def format_datetime(spark, root):
 def pos_fact_ticket_items(spark, root):
     """The line fact from recorded sales (lines without a header are written apart)."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    materialize(spark, S.orphan_lines(t, l), "fact_ticket_items_quarantine")
-    return materialize(spark, S.pos_fact_ticket_items(t, l), "fact_ticket_items")
+    joined = written(S.lines_and_headers(t, l), "lines_and_headers", "has_header")
+    written(S.orphan_lines(joined), "fact_ticket_items_quarantine")
+    return written(S.pos_fact_ticket_items(joined), "fact_ticket_items")
 
 
 def pos_fact_tickets(spark, root):
     """The header fact with current store attributes, line counts and totals."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    return materialize(spark, S.pos_fact_tickets(t, l, _directory(spark, root)), "fact_tickets")
+    return written(S.pos_fact_tickets(t, l, _directory(spark, root)), "fact_tickets")
 
 
 def orphan_lines_quarantine(spark, root):
     """Distinct lines whose header never arrived, written apart for replay."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    return materialize(spark, S.orphan_lines(t, l), "orphan_lines")
+    return written(S.orphan_lines(S.lines_and_headers(t, l)), "orphan_lines")
 
 
 def tickets_without_lines(spark, root):
@@ -269,22 +259,21 @@ def late_arrivals(spark, root):
 def unknown_store_tickets(spark, root):
     """Headers whose store is missing or never listed by a store run."""
     (t,) = _tables(spark, root, "tickets")
-    return S.unknown_store_tickets(t, _store_dims(spark, root, written=False))
+    return S.unknown_store_tickets(t, _store_dims(spark, root, kept=False))
 
 
 def unknown_product_lines(spark, root):
     """Lines whose product is missing or in no product run's dimension."""
     (l,) = _tables(spark, root, "ticket_lines")
-    return S.unknown_product_lines(l, _product_dims(spark, root, written=False))
+    return S.unknown_product_lines(l, _product_dims(spark, root, kept=False))
 
 
 def pos_fact_reconciliation(spark, root):
     """Checks that the facts lost, invented or mispriced nothing against the raw rows."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    fact_t = materialize(spark, S.pos_fact_tickets(t, l, _directory(spark, root)), "fact_tickets")
-    fact_i = materialize(spark, S.pos_fact_ticket_items(t, l), "fact_ticket_items")
-    quarantined = materialize(spark, S.orphan_lines(t, l), "orphan_lines")
-    return S.pos_fact_reconciliation(t, l, fact_t, fact_i, quarantined)
+    fact_t = written(S.pos_fact_tickets(t, l, _directory(spark, root)), "fact_tickets")
+    joined = written(S.lines_and_headers(t, l), "lines_and_headers", "has_header")
+    return S.pos_fact_reconciliation(t, l, fact_t, S.pos_fact_ticket_items(joined), S.orphan_lines(joined))
 
 
 # ---------------------------------------------------------------- reports
@@ -352,7 +341,7 @@ def product_pair_affinity(spark, root):
 def price_deviation_lines(spark, root):
     """Lines charged differently from the catalogue price in force at the sale."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    return R.price_deviation_lines(t, l, _product_dims(spark, root, written=False))
+    return R.price_deviation_lines(t, l, _product_dims(spark, root, kept=False))
 
 
 def heavy_hitter_products_approx(spark, root):
@@ -382,7 +371,7 @@ def store_weekly_revenue(spark, root):
 def price_change_impact(spark, root):
     """Units sold the week before and after each catalogue price change."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    return R.price_change_impact(t, l, H.product_price_history(_product_dims(spark, root, written=False)))
+    return R.price_change_impact(t, l, H.product_price_history(_product_dims(spark, root, kept=False)))
 
 
 def store_visit_gaps(spark, root):
@@ -489,8 +478,8 @@ def customer_overlap_sketches(spark, root, state=None, from_date=None, to_date=N
 def sales_warehouse_load(spark, root, warehouse=None):
     """The warehouse's sales fact after loading all recorded sales; ``warehouse`` is a folder that keeps earlier loads."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    stores = H.store_history_scd2(_store_dims(spark, root, written=False))
-    prices = H.product_price_history(_product_dims(spark, root, written=False))
+    stores = H.store_history_scd2(_store_dims(spark, root, kept=False))
+    prices = H.product_price_history(_product_dims(spark, root, kept=False))
     return WH.load_sales(spark, warehouse or work_path(spark, "warehouse"), t, l, stores, prices)
 
 
@@ -559,16 +548,16 @@ def sample_dimension(spark, root):
 def simulated_fact_invariants(spark, root):
     """Violations of the rules tying the simulated facts together and to the dimensions."""
     stores, products, params, fact_t, fact_i = _simulated(spark, root)
-    fact_t = materialize(spark, fact_t, "simulated_tickets")
-    fact_i = materialize(spark, fact_i, "simulated_items")
+    fact_t = written(fact_t, "simulated_tickets")
+    fact_i = written(fact_i, "simulated_items")
     return SIM.simulated_fact_invariants(fact_t, fact_i, stores, products, params)
 
 
 def simulated_distribution_check(spark, root):
     """Observed statistics of the simulated draws against their uniform laws."""
     stores, products, params, fact_t, fact_i = _simulated(spark, root)
-    fact_t = materialize(spark, fact_t, "simulated_tickets")
-    fact_i = materialize(spark, fact_i, "simulated_items")
+    fact_t = written(fact_t, "simulated_tickets")
+    fact_i = written(fact_i, "simulated_items")
     return SIM.simulated_distribution_check(fact_t, fact_i, stores.count(), products.count(), params)
 
 
@@ -578,31 +567,30 @@ def simulate_facts_over_catalogue(spark, root):
     directory, catalogue = H.store_directory(s_dims), H.product_catalogue(p_dims)
     _, _, anchor = latest_ready_runs(s_dims, p_dims)
     fact_t, fact_i = SIM.simulate_facts(spark, directory, catalogue, simulation_params(anchor))
-    materialize(spark, fact_i, "simulated_catalogue_items")
-    return materialize(spark, fact_t, "simulated_catalogue_tickets")
+    written(fact_i, "simulated_catalogue_items")
+    return written(fact_t, "simulated_catalogue_tickets")
 
 
 # ---------------------------------------------------------------- publishing
 
-def export_csv(spark, root):
-    """The latest product run's dimension written as BOM-prefixed CSV and read back as text."""
+def export_csv(spark, root, crawl_id=None, path=None):
+    """A product run's dimension, by default the latest run's, written to ``path`` as BOM-prefixed CSV and read back as text."""
     p_dims = _product_dims(spark, root)
-    p_id, _ = latest_run(p_dims)
-    run = p_dims.where(F.col("crawl_id") == F.lit(p_id)).select("productId", "name", "price", "category")
-    return PB.export_and_read_back(spark, run, work_path(spark, "dim_products_csv"))
+    run = p_dims.where(F.col("crawl_id") == F.lit(crawl_id or latest_run(p_dims)[0])).select("productId", "name", "price", "category")
+    return PB.export_and_read_back(spark, run, path or work_path(spark, "dim_products_csv"))
 
 
-def publish_tables(spark, root):
-    """The four tables from recorded sales written as CSV under two roots, with row counts."""
+def publish_tables(spark, root, roots=None):
+    """The four tables from recorded sales written as CSV under every one of ``roots`` (by default two new folders), with row counts."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
     s_dims, p_dims = _store_dims(spark, root), _product_dims(spark, root)
     tables = {
         "dim_stores": H.store_directory(s_dims),
         "dim_products": H.product_catalogue(p_dims),
         "fact_tickets": S.pos_fact_tickets(t, l, H.store_directory(s_dims)),
-        "fact_ticket_items": S.pos_fact_ticket_items(t, l),
+        "fact_ticket_items": S.pos_fact_ticket_items(S.lines_and_headers(t, l)),
     }
-    roots = [work_path(spark, "publish"), work_path(spark, "publish")]
+    roots = roots or [work_path(spark, "publish"), work_path(spark, "publish")]
     return PB.publish_tables(spark, tables, roots)
 
 
@@ -615,52 +603,55 @@ def star_schema_publish(spark, root):
 
 # ---------------------------------------------------------------- incremental and streaming
 
-def pos_incremental_merge(spark, root):
-    """The line fact merged landing day by landing day, holding lines for late headers."""
+def pos_incremental_merge(spark, root, state=None):
+    """The line fact in folder ``state`` merged landing day by landing day, holding lines for late headers."""
     t, l = _tables(spark, root, "tickets", "ticket_lines")
-    merge = LineFactMerge(spark, work_path(spark, "line_fact_merge"))
+    merge = LineFactMerge(spark, state or work_path(spark, "line_fact_merge"))
     merge.apply_all(t, l)
     return merge.fact()
 
 
-def ticket_stream_dedup(spark, root):
+def ticket_stream_dedup(spark, root, state=None):
     """Headers read as a stream and passed on exactly once."""
     prepare(spark)
-    out, checkpoint = work_path(spark, "tickets_once"), work_path(spark, "tickets_once_checkpoint")
+    state = state or work_path(spark, "ticket_stream_dedup")
+    out, checkpoint = f"{state}/table", f"{state}/checkpoint"
     SS.ticket_stream_dedup(stream_table(spark, root, "tickets"), out, checkpoint)
     return SS.read_deduplicated_headers(spark, out)
 
 
-def ticket_lines_stream_totals(spark, root):
+def ticket_lines_stream_totals(spark, root, state=None):
     """Ticket totals kept current while lines stream in."""
     prepare(spark)
-    table, checkpoint = work_path(spark, "ticket_totals_log"), work_path(spark, "ticket_totals_checkpoint")
+    state = state or work_path(spark, "ticket_lines_stream_totals")
+    table, checkpoint = f"{state}/table", f"{state}/checkpoint"
     SS.ticket_lines_stream_totals(stream_table(spark, root, "ticket_lines"), table, checkpoint)
     return SS.current_ticket_totals(spark, table)
 
 
-def store_hourly_revenue_stream(spark, root):
+def store_hourly_revenue_stream(spark, root, state=None):
     """Revenue per store and sale hour kept current while headers and lines stream in."""
     prepare(spark)
-    table, checkpoint = work_path(spark, "store_hours_log"), work_path(spark, "store_hours_checkpoint")
+    state = state or work_path(spark, "store_hourly_revenue_stream")
+    table, checkpoint = f"{state}/table", f"{state}/checkpoint"
     SS.store_hourly_revenue_stream(stream_table(spark, root, "tickets"), stream_table(spark, root, "ticket_lines"),
                                    table, checkpoint)
     return SS.current_store_hourly_revenue(spark, table)
 
 
-def store_feed_stream_dims(spark, root):
+def store_feed_stream_dims(spark, root, state=None):
     """Store dimensions maintained while store pages stream in."""
     (cr,) = _tables(spark, root, "crawl_runs")
-    state, checkpoint = work_path(spark, "store_dims_stream"), work_path(spark, "store_dims_checkpoint")
-    SF.feed_stream_dims(spark, stream_table(spark, root, "store_feed"), cr, state, checkpoint, SF.P.STORES)
+    state = state or work_path(spark, "store_dims_stream")
+    SF.feed_stream_dims(spark, stream_table(spark, root, "store_feed"), cr, state, f"{state}/checkpoint", SF.P.STORES)
     return SF.current_dims(spark, state, SF.P.STORES)
 
 
-def product_feed_stream_dims(spark, root):
+def product_feed_stream_dims(spark, root, state=None):
     """Product dimensions maintained while product pages stream in."""
     (cr,) = _tables(spark, root, "crawl_runs")
-    state, checkpoint = work_path(spark, "product_dims_stream"), work_path(spark, "product_dims_checkpoint")
-    SF.feed_stream_dims(spark, stream_table(spark, root, "product_feed"), cr, state, checkpoint, SF.P.PRODUCTS)
+    state = state or work_path(spark, "product_dims_stream")
+    SF.feed_stream_dims(spark, stream_table(spark, root, "product_feed"), cr, state, f"{state}/checkpoint", SF.P.PRODUCTS)
     return SF.current_dims(spark, state, SF.P.PRODUCTS)
 
 

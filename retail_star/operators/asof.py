@@ -1,51 +1,11 @@
-"""As-of join: attach to each event the value in force at its time.
-
-Points ``(key, t, value)`` define step functions per key: a value holds from
-its point until the key's next point. Joining events on ``key`` with a range
-condition would compare every event with every point of its key, and a window
-over the union of events and points would put a hot key into one task. Here
-each validity interval is instead cut into the calendar days it covers, and
-events join on ``(key, day)`` with the range check inside that day. Every event
-meets only the few intervals of its own day, the join is an ordinary hash
-join, and a hot key is spread over all its days (and further split by
-adaptive skew handling when one day is still large).
-"""
+"""As-of join: attach to each event the value in force at its time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def validity_intervals(points: DataFrame, key: str, t: str, value_cols: list[str]) -> DataFrame:
-    """Per key, [valid_from, valid_to) intervals from its distinct point times (valid_to NULL at the end).
-
-    When several points share a time, the caller must have reduced them to one.
-    """
-    order = Window.partitionBy(key).orderBy(t)
-    return points.select(key, F.col(t).alias("valid_from"), *value_cols,
-                         F.lead(t).over(order).alias("valid_to"))
-
-
-def asof_join(events: DataFrame, event_key: str, event_time: str, intervals: DataFrame, key: str,
-              last_day: str) -> DataFrame:
-    """Events with the interval columns in force at ``event_time`` (inner: unmatched events drop).
-
-    ``last_day`` (yyyy-MM-dd) bounds open-ended intervals; it must not precede
-    any event's date.
-    """
-    end_ts = F.coalesce(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"),
-                        F.lit(last_day).cast("timestamp_ntz"))
-    first_day = F.col("valid_from").cast("date")
-    last = F.greatest(end_ts.cast("date"), first_day)
-    by_day = intervals.withColumn("_day", F.explode(F.sequence(first_day, last)))
-    ev = events.withColumn("_day", F.col(event_time).cast("date"))
-    cond = ((ev[event_key] == by_day[key]) & (ev["_day"] == by_day["_day"])
-            & (by_day["valid_from"] <= ev[event_time])
-            & (by_day["valid_to"].isNull() | (ev[event_time] < by_day["valid_to"])))
-    return ev.join(by_day, cond).drop(by_day["_day"]).drop(ev["_day"])
-
-
 def value_in_force(events: DataFrame, event_key: str, event_time: str, points: DataFrame, key: str,
                    order_by: list[str], value: str, default) -> DataFrame:
     """Every event with ``value`` of its key's last point at or before ``event_time``, else ``default``.

@@ -12,13 +12,12 @@ set-based:
 2. ``parse_pages``    parses each body once, per row, into a narrow page record
                       with its elements already extracted; bodies are never
                       shuffled.
-3. ``page_records``   removes re-sent copies, partitioned by feed.
-4. ``with_stops``     finds each feed's stop with window functions per feed.
-5. ``kept_elements``  explodes the elements before the stop;
+3. ``page_records``   removes re-sent copies, spread evenly by page.
+4. ``with_stops``     finds each feed's stop from page marks alone: numbers and
+                      reasons, never elements. Only these come together per feed,
+                      so a run with very many pages is still a small group.
+5. ``kept_elements``  explodes the elements before the stop, page by page;
    ``feed_stops``     reports the stop and kept counts per feed.
-
-Steps 3-5 share one hash partitioning by feed key, so the feed is parsed and
-shuffled once.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_star.functions import json_values as J
+from retail_star.session import written
 
 STORES = "stores"
 PRODUCTS = "products"
@@ -35,6 +35,8 @@ PRODUCTS = "products"
 LIST_PATH = {STORES: "$.data.finalResult", PRODUCTS: "$.items"}
 # Columns that identify one feed of a run.
 FEED_KEYS = {STORES: ["crawl_id"], PRODUCTS: ["crawl_id", "category"]}
+# What the stop rules look at.
+PAGE_MARKS = ["page", "fetch_id", "max_pages", "reason", "bad_pos", "list_length"]
 
 def feeds(crawl_runs: DataFrame, feed: str) -> DataFrame:
     """One row per feed of the runs of one kind.
@@ -150,20 +152,23 @@ def flatten_product_pages(product_feed: DataFrame) -> DataFrame:
 
 
 def page_records(feed_rows: DataFrame, crawl_runs: DataFrame, feed: str) -> DataFrame:
-    """Selected, parsed and de-duplicated responses, hash-partitioned by feed."""
-    keys = FEED_KEYS[feed]
-    parsed = parse_pages(select_pages(feed_rows, crawl_runs, feed), feed)
-    return parsed.repartition(*keys).dropDuplicates([*keys, "page", "fetch_id"])
+    """Selected and parsed responses without copies."""
+    return distinct_pages(parse_pages(select_pages(feed_rows, crawl_runs, feed), feed), feed)
+
+
+def distinct_pages(parsed: DataFrame, feed: str) -> DataFrame:
+    """Parsed responses without copies, hash-partitioned by feed and page."""
+    keys = [*FEED_KEYS[feed], "page"]
+    return parsed.repartition(*keys).dropDuplicates([*keys, "fetch_id"])
 
 
 def with_stops(records: DataFrame, feed: str) -> DataFrame:
-    """Page records with their feed's stop and the number of elements kept from each page.
+    """The marks of every page with its feed's stop and the number of elements kept from it.
 
     The stop is the first, in (page, pos) order, of: a missing page (the first
     gap in 0..max_pages-1), a failed page (pos 0) or a malformed element.
-    Everything runs as window functions over the feed partitioning the records
-    already have, so no further exchange is needed. Adds ``stop_page``,
-    ``stop_pos``, ``stop_reason`` (all NULL when the feed reads to its budget)
+    Elements are left behind before pages are brought together by feed. Adds
+    ``stop_page``, ``stop_pos``, ``stop_reason`` (all NULL when the feed reads to its budget)
     and ``kept`` (elements of this page before the stop).
     """
     keys = FEED_KEYS[feed]
@@ -173,7 +178,8 @@ def with_stops(records: DataFrame, feed: str) -> DataFrame:
                     F.struct(F.col("page").alias("p"), F.lit(0).alias("q"), F.col("reason").alias("r")))
     bad = F.when(F.col("reason").isNull() & F.col("bad_pos").isNotNull(),
                  F.struct(F.col("page").alias("p"), F.col("bad_pos").alias("q"), F.lit("malformed").alias("r")))
-    ranked = records.withColumn("_n", F.dense_rank().over(by_page))
+    marks = records.select(*keys, *PAGE_MARKS)
+    ranked = marks.withColumn("_n", F.dense_rank().over(by_page))
     gap = F.when(F.col("page") != F.col("_n") - 1, F.col("_n") - 1)
     staged = (ranked.withColumn("_failed", F.min(failed).over(whole))
               .withColumn("_bad", F.min(bad).over(whole))
@@ -185,7 +191,7 @@ def with_stops(records: DataFrame, feed: str) -> DataFrame:
                      F.struct(missing_page.alias("p"), F.lit(0).alias("q"), F.lit("missing").alias("r")))
     stopped = staged.withColumn("_stop", F.least(F.col("_failed"), F.col("_bad"), missing))
     stop_page, stop_pos = F.col("_stop.p").cast("int"), F.col("_stop.q").cast("int")
-    kept = (F.when(stop_page.isNull() | (F.col("page") < stop_page), F.coalesce(F.size("elements"), F.lit(0)))
+    kept = (F.when(stop_page.isNull() | (F.col("page") < stop_page), F.coalesce("list_length", F.lit(0)))
             .when(F.col("page") == stop_page, stop_pos)
             .otherwise(F.lit(0)))
     return (stopped.withColumn("stop_page", stop_page).withColumn("stop_pos", stop_pos)
@@ -230,7 +236,8 @@ def kept_elements(records: DataFrame, feed: str) -> DataFrame:
     Columns: crawl_id, category, category_rank, started_at, page, fetch_id and
     the element fields.
     """
-    pages = with_stops(records, feed).where(F.col("kept") > 0)
+    page = [*FEED_KEYS[feed], "page", "fetch_id"]
+    pages = records.join(with_stops(records, feed).where(F.col("kept") > 0).select(*page, "kept"), page)
     rows = pages.select("crawl_id", "category", "category_rank", "started_at", "page", "fetch_id",
                         F.explode(F.slice("elements", 1, F.col("kept"))).alias("e"))
     return rows.select("crawl_id", "category", "category_rank", "started_at", "page", "fetch_id",
@@ -238,8 +245,10 @@ def kept_elements(records: DataFrame, feed: str) -> DataFrame:
 
 
 def kept_store_elements(store_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    return kept_elements(page_records(store_feed, crawl_runs, STORES), STORES)
+    """Elements of all store runs; the parsed pages are written first, so that each body is parsed once."""
+    return kept_elements(written(page_records(store_feed, crawl_runs, STORES), "store_pages"), STORES)
 
 
 def kept_product_elements(product_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    return kept_elements(page_records(product_feed, crawl_runs, PRODUCTS), PRODUCTS)
+    """Elements of all product runs, as ``kept_store_elements``."""
+    return kept_elements(written(page_records(product_feed, crawl_runs, PRODUCTS), "product_pages"), PRODUCTS)

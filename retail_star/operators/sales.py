@@ -25,12 +25,10 @@ def distinct_tickets(tickets: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """One row per distinct line, hash-partitioned by ticket_id for the joins that follow.
 
-    Naming the other ``columns`` that are needed lets whole rows be compared in a
-    hash aggregate; picking a row per key would sort the table when one is text.
+    Has line_id, ticket_id and the other ``columns`` named. Whole rows are then compared
+    in a hash aggregate; picking a row per key would sort the table when one is text.
     """
-    if columns:
-        return lines.select("line_id", "ticket_id", *columns).repartition("ticket_id").distinct()
-    return lines.repartition("ticket_id").dropDuplicates(["ticket_id", "line_id"])
+    return lines.select("line_id", "ticket_id", *columns).repartition("ticket_id").distinct()
 
 
 def last_sale_day(tickets: DataFrame) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_star.operators import sales as S
-from retail_star.operators.asof import asof_join, validity_intervals
+from retail_star.operators.asof import value_in_force
 from retail_star.operators.dedup import last_by
 from retail_star.session import cut_lineage
 
@@ -68,13 +68,13 @@ def promotion_reconciliation(tickets: DataFrame, lines: DataFrame, discounts: Da
     advertised. A sale falls under the latest listing before it. Lines without a
     record in ``discounts`` were sold at their list price.
     """
-    points = last_by(listings, ["productId", "started_at"], ["crawl_id"], ["crawl_id", "advertised_percent"])
-    promotions = validity_intervals(points, "productId", "started_at", ["crawl_id", "advertised_percent"]).where(
-        F.col("advertised_percent").isNotNull())
+    promotion = F.struct("crawl_id", "advertised_percent").alias("promotion")
+    promotions = listings.select("productId", "started_at", "crawl_id", promotion)
     headers = S.distinct_tickets(tickets)
     sold = S.lines_with_header(S.distinct_lines(lines, "product_id", "quantity", "price"), headers, ["sold_at"]).where(
         F.col("product_id").isNotNull() & F.col("price").isNotNull())
-    promoted = asof_join(sold, "product_id", "sold_at", promotions, "productId", S.last_sale_day(tickets))
+    promoted = value_in_force(sold, "product_id", "sold_at", promotions, "productId", ["started_at", "crawl_id"], "promotion", None)
+    promoted = promoted.select("*", "promotion.*").where(F.col("advertised_percent").isNotNull())
     recorded = discounts.select("line_id", "list_price").distinct()
     # In hundredths of a cent, so that nothing is rounded before the sum.
     excess = F.col("price") * 100 - F.coalesce("list_price", "price") * (100 - F.col("advertised_percent"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retail_star.functions import json_values as J
 from retail_star.operators import pages as P
 from retail_star.operators.dedup import distinct_by_key, keep_first
-from retail_star.session import cut_lineage
+from retail_star.session import written
 
 STORE_DIM_COLUMNS = ["crawl_id", "storeId", "storeName", "lat", "lon", "vendor_type"]
 PRODUCT_DIM_COLUMNS = ["crawl_id", "productId", "name", "price", "category"]
@@ -182,10 +182,10 @@ def _run_counts(records: DataFrame, kept: DataFrame, dims: DataFrame, id_col: st
 
 def load_counts(store_feed: DataFrame, product_feed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Per run: pages landed and used, elements kept, distinct ids and dimension size."""
-    # The records feed three counts; checkpointing them parses every body once.
-    s_rec = cut_lineage(P.page_records(store_feed, crawl_runs, P.STORES))
+    # The records feed three counts; writing them parses every body once.
+    s_rec = written(P.page_records(store_feed, crawl_runs, P.STORES), "store_pages")
     s_kept = P.kept_elements(s_rec, P.STORES)
-    p_rec = cut_lineage(P.page_records(product_feed, crawl_runs, P.PRODUCTS))
+    p_rec = written(P.page_records(product_feed, crawl_runs, P.PRODUCTS), "product_pages")
     p_kept = P.kept_elements(p_rec, P.PRODUCTS)
     counts = _run_counts(s_rec, s_kept, dim_stores_from_elements(s_kept), "storeId").unionByName(
         _run_counts(p_rec, p_kept, dim_products_from_elements(p_kept), "productId"))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from retail_star.functions.draws import uniform_unit
 from retail_star.functions.sales import money_sum, priced_amount, sale_date
 from retail_star.operators import sales as S
-from retail_star.operators.asof import asof_join, validity_intervals
-from retail_star.operators.dedup import last_by
+from retail_star.operators.asof import value_in_force
+from retail_star.plans.history import product_price_history
 from retail_star.session import cut_lineage
 
 
 def _headers(tickets: DataFrame, lines: DataFrame) -> DataFrame:
-    return S.headers_with_totals(S.distinct_tickets(tickets), S.distinct_lines(lines))
+    return S.headers_with_totals(S.distinct_tickets(tickets), S.distinct_lines(lines, "quantity", "price"))
 
 
 def daily_store_revenue(tickets: DataFrame, lines: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def top_products_by_revenue(tickets: DataFrame, lines: DataFrame, k: int = 100)
 
 def category_revenue(tickets: DataFrame, lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Lines, units and revenue per current catalogue category (NULL for unknown products)."""
-    l = S.lines_having_header(S.distinct_lines(lines), S.distinct_tickets(tickets))
+    l = S.lines_having_header(S.distinct_lines(lines, "product_id", "quantity", "price"), S.distinct_tickets(tickets))
     per_product = l.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
         F.sum(priced_amount()).alias("revenue"))
@@ -126,7 +126,7 @@ def heavy_hitter_products_approx(lines: DataFrame, phi: float = 0.01) -> DataFra
     Counts per product are combined map-side, so each task ships at most one
     row per product; the counts are exact, well inside the allowed error.
     """
-    d = S.distinct_lines(lines).where(F.col("product_id").isNotNull())
+    d = S.distinct_lines(lines, "product_id").where(F.col("product_id").isNotNull())
     counts = d.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")).cache()
     total = counts.agg(F.sum("est_lines")).first()[0] or 0
     return counts.where(F.col("est_lines") >= F.lit(phi * total)).select("product_id", "est_lines")
@@ -163,7 +163,7 @@ def product_pair_affinity(tickets: DataFrame, lines: DataFrame, min_tickets: int
     ticket_id partitioning the lines already have, and counted with map-side
     combining.
     """
-    l = S.lines_having_header(S.distinct_lines(lines), S.distinct_tickets(tickets))
+    l = S.lines_having_header(S.distinct_lines(lines, "product_id"), S.distinct_tickets(tickets))
     # Read the line table once: the baskets feed the support count and both sides
     # of the pairing, and keep their ticket_id partitioning through the checkpoint.
     baskets = cut_lineage(l.where(F.col("product_id").isNotNull()).select("ticket_id", "product_id").distinct())
@@ -189,15 +189,10 @@ def price_deviation_lines(tickets: DataFrame, lines: DataFrame, product_dims: Da
     crawl_id) at or before the sale whose dimension kept the product.
     ``product_dims`` holds every run's dimension rows with the run's started_at.
     """
-    points = last_by(product_dims.where(F.col("productId").isNotNull()),
-                     ["productId", "started_at"], ["crawl_id"], ["price"])
-    intervals = validity_intervals(points, "productId", "started_at", ["price"])
-    events = S.lines_with_header(S.distinct_lines(lines), S.distinct_tickets(tickets), ["sold_at"]).where(
-        F.col("product_id").isNotNull() & F.col("price").isNotNull())
-    joined = asof_join(events.select("line_id", "product_id", "sold_at", "price"), "product_id", "sold_at",
-                       intervals.select("productId", "valid_from", "valid_to",
-                                        F.col("price").alias("catalogue_price")),
-                       "productId", S.last_sale_day(tickets))
+    listed = product_price_history(product_dims).withColumnRenamed("price", "catalogue_price")
+    priced = F.col("product_id").isNotNull() & F.col("price").isNotNull()
+    events = S.lines_with_header(S.distinct_lines(lines, "product_id", "price").where(priced), S.distinct_tickets(tickets), ["sold_at"])
+    joined = value_in_force(events, "product_id", "sold_at", listed, "productId", ["observed_at", "crawl_id"], "catalogue_price", None)
     return (joined.where(F.col("price") != F.col("catalogue_price"))
             .select("line_id", "product_id", "sold_at", "price", "catalogue_price",
                     (F.col("price") - F.col("catalogue_price")).cast("decimal(19,2)").alias("deviation")))
@@ -260,7 +255,7 @@ def price_change_impact(tickets: DataFrame, lines: DataFrame, price_changes: Dat
     span = F.make_dt_interval(F.lit(window_days), F.lit(0), F.lit(0), F.lit(0))
     start, end = F.col("observed_at") - span, F.col("observed_at") + span
     days = changes.withColumn("_day", F.explode(F.sequence(start.cast("date"), end.cast("date"))))
-    sold = S.lines_with_header(S.distinct_lines(lines), S.distinct_tickets(tickets), ["sold_at"]).where(
+    sold = S.lines_with_header(S.distinct_lines(lines, "product_id", "quantity"), S.distinct_tickets(tickets), ["sold_at"]).where(
         F.col("product_id").isNotNull()).select("product_id", "sold_at", "quantity",
                                                  F.col("sold_at").cast("date").alias("_day"))
     cond = ((sold["product_id"] == days["productId"]) & (sold["_day"] == days["_day"])

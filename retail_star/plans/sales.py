@@ -38,19 +38,19 @@ def line_amounts(lines: DataFrame) -> DataFrame:
 
 def ticket_totals(lines: DataFrame) -> DataFrame:
     """Per ticket_id with lines (header or not): total_paid and line_count."""
-    return S.ticket_line_totals(S.distinct_lines(lines)).select("ticket_id", "total_paid", "line_count")
+    return S.ticket_line_totals(S.distinct_lines(lines, "quantity", "price")).select("ticket_id", "total_paid", "line_count")
 
 
 def attach_ticket_totals(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     """Each header with numProducts and total_paid; 0 for headers without lines."""
-    h = S.headers_with_totals(S.distinct_tickets(tickets), S.distinct_lines(lines))
+    h = S.headers_with_totals(S.distinct_tickets(tickets), S.distinct_lines(lines, "quantity", "price"))
     return h.select("ticket_id", "customer_id", "store_id", "sold_at",
                     F.col("line_count").alias("numProducts"), "total_paid")
 
 
 def dense_line_ids(lines: DataFrame) -> DataFrame:
     """Gapless ticketItemId 1..N over distinct lines in (ticket_id, line_id) order."""
-    d = S.distinct_lines(lines).select("line_id", "ticket_id")
+    d = S.distinct_lines(lines)
     return dense_ids(d, ["ticket_id", "line_id"], "ticketItemId").select("line_id", "ticket_id", "ticketItemId")
 
 
@@ -59,19 +59,27 @@ def format_sale_times(tickets: DataFrame) -> DataFrame:
     return S.distinct_tickets(tickets).select("ticket_id", format_datetime("sold_at").alias("datetime"))
 
 
-def pos_fact_ticket_items(tickets: DataFrame, lines: DataFrame) -> DataFrame:
-    """The line-level fact: lines with a header, header customer and time, line amount."""
-    joined = S.lines_with_header(S.distinct_lines(lines), S.distinct_tickets(tickets), ["customer_id", "sold_at"])
-    return joined.select(
+def lines_and_headers(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every distinct line with has_header and, where it has one, the header's customer and time.
+
+    Facts and orphans are the two halves of this one join.
+    """
+    headers = S.distinct_tickets(tickets).select("ticket_id", "customer_id", "sold_at", F.lit(True).alias("has_header"))
+    others = [c for c in LINE_COLUMNS if c not in ("line_id", "ticket_id")]
+    return S.distinct_lines(lines, *others).join(headers, "ticket_id", "left").withColumn("has_header", F.coalesce("has_header", F.lit(False)))
+
+
+def pos_fact_ticket_items(joined: DataFrame) -> DataFrame:
+    """The line-level fact from ``lines_and_headers``: lines with a header, its customer and time, line amount."""
+    return joined.where("has_header").select(
         F.col("line_id").alias("ticketItemId"), F.col("ticket_id").alias("ticketId"),
         F.col("customer_id").alias("customerId"), F.col("sold_at").alias("datetime"),
         F.col("product_id").alias("productId"), "quantity", "price", line_amount().alias("lineAmount"))
 
 
-def orphan_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct lines whose ticket_id occurs in no header, kept apart for replay."""
-    d = S.distinct_lines(lines)
-    return d.join(S.distinct_tickets(tickets).select("ticket_id"), "ticket_id", "left_anti").select(*LINE_COLUMNS)
+def orphan_lines(joined: DataFrame) -> DataFrame:
+    """Lines of ``lines_and_headers`` whose ticket_id occurs in no header, kept apart for replay."""
+    return joined.where("not has_header").select(*LINE_COLUMNS)
 
 
 def tickets_without_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
@@ -89,7 +97,7 @@ def pos_fact_tickets(tickets: DataFrame, lines: DataFrame, directory: DataFrame)
     its join on store_id is broadcast when its measured size allows, and
     otherwise skew-split by adaptive execution for hot stores.
     """
-    h = S.headers_with_totals(S.distinct_tickets(tickets), S.distinct_lines(lines))
+    h = S.headers_with_totals(S.distinct_tickets(tickets), S.distinct_lines(lines, "quantity", "price"))
     d = directory.select(F.col("storeId").alias("store_id"), "storeName", "lat", "lon")
     return h.join(d, "store_id", "left").select(
         F.col("ticket_id").alias("ticketId"), F.col("customer_id").alias("customerId"),
@@ -100,7 +108,7 @@ def pos_fact_tickets(tickets: DataFrame, lines: DataFrame, directory: DataFrame)
 def late_arrivals(tickets: DataFrame, lines: DataFrame) -> DataFrame:
     """Per sale date and table: rows, rows landed over 24 hours after the sale, largest delay."""
     t = S.distinct_tickets(tickets)
-    l = S.lines_with_header(S.distinct_lines(lines).select("ticket_id", "landed_at"), t.select(
+    l = S.lines_with_header(S.distinct_lines(lines, "landed_at").select("ticket_id", "landed_at"), t.select(
         "ticket_id", "sold_at"), ["sold_at"])
     rows = (t.select(F.lit("tickets").alias("table_name"), "sold_at", "landed_at")
             .unionByName(l.select(F.lit("ticket_lines").alias("table_name"), "sold_at", "landed_at")))
@@ -124,7 +132,7 @@ def unknown_store_tickets(tickets: DataFrame, known_store_ids: DataFrame) -> Dat
 
 def unknown_product_lines(lines: DataFrame, known_product_ids: DataFrame) -> DataFrame:
     """Distinct lines whose product is NULL or not among ``known_product_ids`` (column productId)."""
-    d = S.distinct_lines(lines)
+    d = S.distinct_lines(lines, "product_id")
     known = (known_product_ids.select(F.col("productId").alias("product_id"))
              .where(F.col("product_id").isNotNull()).distinct())
     nulls = d.where(F.col("product_id").isNull()).select("line_id", "product_id",

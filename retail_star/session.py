@@ -65,6 +65,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/work/{name}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared folder and return it as read back.
+
+    Whatever uses it next reads only the columns it needs and recomputes nothing.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared folder (eagerly) and return the checkpointed frame.
 

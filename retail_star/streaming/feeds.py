@@ -40,7 +40,6 @@ BUILD = {P.STORES: dim_stores_from_elements, P.PRODUCTS: dim_products_from_eleme
 
 def _apply_batch(spark: SparkSession, crawl_runs: DataFrame, state: str, feed: str):
     pages_log, dims_log = f"{state}/pages", Changelog(f"{state}/dims")
-    keys = P.FEED_KEYS[feed]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         records = P.parse_pages(P.select_pages(batch, crawl_runs, feed), feed)
@@ -53,8 +52,7 @@ def _apply_batch(spark: SparkSession, crawl_runs: DataFrame, state: str, feed: s
             return
         log_schema = T.StructType([*records.schema.fields, T.StructField("batch_id", T.LongType())])
         logged = spark.read.schema(log_schema).parquet(pages_log).where(F.col("crawl_id").isin(touched)).drop("batch_id")
-        mine = logged.repartition(*keys).dropDuplicates([*keys, "page", "fetch_id"])
-        kept = P.kept_elements(mine, feed)
+        kept = P.kept_elements(P.distinct_pages(logged, feed), feed)
         dims = BUILD[feed](kept).select(*DIM_COLUMNS[feed]).withColumn("_marker", F.lit(False))
         markers = spark.createDataFrame([(c, True) for c in touched], "crawl_id bigint, _marker boolean")
         dims_log.write_batch(dims.unionByName(markers, allowMissingColumns=True), batch_id)

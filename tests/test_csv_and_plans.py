@@ -1,13 +1,16 @@
 """CSV bytes and round trip; plan shape of the heavy jobs."""
 
 import glob
+import re
+
 import pytest
 from decimal import Decimal
 
 from retail_star import jobs
+from retail_star.operators import pages as P
 from retail_star.plans import reports as R
 from retail_star.plans import sales as S
-from retail_star.session import work_path
+from retail_star.session import work_path, written
 from retail_star.sources.csv_export import export_csv, read_csv
 from retail_star.sources.tables import read_table
 
@@ -53,7 +56,7 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_line_table_is_shuffled_once_for_header_joins(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     t, l = read_table(spark, root, "tickets"), read_table(spark, root, "ticket_lines")
-    df = S.pos_fact_ticket_items(t, l)
+    df = S.pos_fact_ticket_items(S.lines_and_headers(t, l))
     df.explain()
     plan = df._jdf.queryExecution().executedPlan().toString()
     line_scans = plan.count("line_id:bigint")
@@ -61,7 +64,19 @@ def test_line_table_is_shuffled_once_for_header_joins(spark, data_dir):
     assert line_scans == 1 and exchanges == 2, plan
 
 
-@pytest.mark.parametrize("job", [jobs.line_amount, jobs.top_products_by_revenue])
+@pytest.mark.parametrize("job", [
+    jobs.line_amount, jobs.top_products_by_revenue, jobs.ticket_totals, jobs.attach_ticket_totals, jobs.daily_store_revenue,
+    jobs.category_revenue, jobs.heavy_hitter_products_approx, jobs.price_deviation_lines, jobs.unknown_product_lines, jobs.price_elasticity])
 def test_lines_are_not_sorted_to_remove_copies(spark, data_dir, job):
-    plan = job(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
-    assert "SortAggregate" not in plan
+    plan = _plan(job(spark, f"{data_dir}/odd"))
+    assert not re.search(r"SortAggregate\(key=\[[^]]*line_id", plan)
+
+
+@pytest.mark.parametrize("feed", [P.STORES, P.PRODUCTS])
+def test_stop_rules_bring_only_page_marks_together(spark, data_dir, feed):
+    """Whatever is dealt by feed for the stop rules has numbers and reasons, and no element."""
+    raw, runs = (read_table(spark, f"{data_dir}/odd", n) for n in ("store_feed" if feed == P.STORES else "product_feed", "crawl_runs"))
+    records = written(P.page_records(raw, runs, feed), "pages_test")
+    stops = P.with_stops(records, feed)
+    assert not any(re.search(r"\belements#", _plan(df)) for df in (stops, P.feed_stops(records, runs, feed)))
+    assert {f.dataType.simpleString() for f in stops.schema} <= {"bigint", "int", "string"}

@@ -42,10 +42,11 @@ def test_line_fact_merge_loses_nothing_whatever_lands_when(spark, data_dir):
     def merged_equals_fact(tickets, lines):
         merge = LineFactMerge(spark, path)
         merge.apply_all(tickets, lines)
-        want = S.pos_fact_ticket_items(tickets, lines)
+        joined = S.lines_and_headers(tickets, lines)
+        want = S.pos_fact_ticket_items(joined)
         assert normalized(merge.fact().collect()) == normalized(want.select(*merge.fact().columns).collect())
         assert normalized(merge.held().select("line_id").collect()) == normalized(
-            S.orphan_lines(tickets, lines).select("line_id").collect())
+            S.orphan_lines(joined).select("line_id").collect())
 
     early = day <= F.lit(days[5])
     merged_equals_fact(t.where(early & half), l.where(early))

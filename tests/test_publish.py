@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from retail_star import jobs
 from retail_star.plans import publish as PB
 from retail_star.plans import simulate as SIM
 from retail_star.session import work_path
@@ -48,3 +49,18 @@ def test_an_empty_dimension_stops_the_job_before_writing(spark):
     with pytest.raises(SIM.EmptyDimensionError):
         PB.star_schema_publish(spark, stores.limit(0), products, roots, PARAMS)
     assert not os.path.exists(roots[0])
+
+
+def test_jobs_write_where_they_are_told(spark, data_dir):
+    root, there = f"{data_dir}/odd", [work_path(spark, "told_a"), work_path(spark, "told_b")]
+    report = jobs.publish_tables(spark, root, there).collect()
+    assert {(r.root, r.table_name) for r in report} == {(r, t) for r in there for t in ("dim_stores", "dim_products", "fact_tickets", "fact_ticket_items")}
+    assert all(glob.glob(f"{r.root}/{r.table_name}/part-*.csv") for r in report)
+    dims = jobs.dim_products_build(spark, root)
+    run = dims.agg(F.min("crawl_id")).first()[0]
+    back = jobs.export_csv(spark, root, run, work_path(spark, "told_csv"))
+    assert back.count() == dims.where(F.col("crawl_id") == run).count() > 0
+    state = work_path(spark, "told_state")
+    first = jobs.store_directory_upsert(spark, root, state).collect()
+    assert sorted(jobs.store_directory_upsert(spark, root, state).collect()) == sorted(first)
+    assert len(glob.glob(f"{state}/v=*")) == 1
