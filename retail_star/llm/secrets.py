@@ -9,7 +9,6 @@ characters of the original text it came from, so all spans refer to that text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import codecs
 import re
@@ -34,10 +33,16 @@ MIN_VALUE = 6
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++)++={0,2}")
+# How gzip, bzip2 and zlib data begin in base64.
+ARCHIVE = re.compile(r"H4sI|QlpoO|QlpoM|QlpoN|eJ[w-z]|eN[o-r]|eA[E-H]|eF[4-7]")
+# A layer without any of these holds neither a secret nor another layer.
+WORTH_READING = re.compile(rb"[:=]|AKIA|[0-9a-f]{24}|%[0-9A-Fa-f]{2}|\\[ux]|[A-Za-z0-9+/_-]{16}")
 # A character that neither a secret nor an encoded run can contain.
 BREAK = re.compile(r"""[^A-Za-z0-9+/_.=%\\:"'\x20-]""")
 PIECE = 1 << 24  # compressed layers are read in pieces of about this size, so that no archive can exhaust a task
 OVERLAP = 1 << 16
+NEAR = 64  # the two bytes that open zlib data are common, so they are looked for near the start of a run
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
@@ -73,19 +78,26 @@ class Layer:
         return Layer("".join(parts), np.concatenate([*starts, self.starts[at:]]), np.concatenate([*ends, self.ends[at:]]))
 
     def unpacked(self) -> Iterator[Layer]:
-        """The layers that base64 runs hold, plain or compressed; a large compressed one comes in pieces."""
-        for m in BASE64.finditer(self.text):
-            packed = m.group().rstrip("=").replace("-", "+").replace("_", "/")
-            try:
-                data = base64.b64decode(packed + "=" * (-len(packed) % 4))
-            except binascii.Error:
-                continue
-            compressed = False
-            for text in _texts(_decompressed(data)):
-                compressed = True
-                first, end = self.origin(m.start(), m.end())
-                yield Layer(text, np.broadcast_to(first, len(text)), np.broadcast_to(end, len(text)))
-            if not compressed:
+        """The layers that base64 runs hold, plain or compressed; a large compressed one comes in pieces.
+
+        What stands right before a run, such as the end of a path, may look like a part of
+        it. So a run is read from each of its first four characters, and an archive from
+        wherever one begins.
+        """
+        for packed, at in self.runs():
+            starts = {m.start() for m in ARCHIVE.finditer(packed) if m.group()[0] != "e" or m.start() < NEAR}
+            unpacked = False
+            for start in sorted(starts):
+                for text in _texts(_decompressed(_decoded(packed[start:]))):
+                    unpacked = True
+                    first, end = int(self.starts[at[start:]].min()), int(self.ends[at[start:]].max())
+                    yield Layer(text, np.broadcast_to(first, len(text)), np.broadcast_to(end, len(text)))
+                if unpacked:
+                    break
+            for start in range(0 if unpacked else 4):
+                data = _decoded(packed[start:])
+                if not WORTH_READING.search(data):
+                    continue
                 # each byte that is not UTF-8 becomes one lone surrogate
                 text = data.decode("utf-8", "surrogateescape")
                 points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -93,8 +105,29 @@ class Layer:
                 widths[(points >= 0xD800) & (points < 0xE000)] = 1
                 # byte k lies in base64 characters k * 4 // 3 and the one after
                 last = np.cumsum(widths)
-                low, high = (last - widths) * 4 // 3, np.minimum((last * 4 + 2) // 3, len(packed))
-                yield Layer(text, self.starts[m.start() + low], self.ends[m.start() + high - 1])
+                low, high = (last - widths) * 4 // 3, np.minimum((last * 4 + 2) // 3, len(packed) - start)
+                yield Layer(text, self.starts[at[start + low]], self.ends[at[start + high - 1]])
+
+    def runs(self) -> Iterator[tuple[str, np.ndarray]]:
+        """Base64 runs without their padding, in the standard alphabet, and the place of each character.
+
+        Lines of equal length that follow one another, and the shorter line after them, are one run too.
+        """
+        plain = str.maketrans("-_", "+/")
+        for m in BASE64.finditer(self.text):
+            packed = m.group().rstrip("=")
+            yield packed.translate(plain), np.arange(m.start(), m.start() + len(packed))
+        for m in WRAPPED.finditer(self.text):
+            lines = [(x.start() + m.start(), x.group()) for x in re.finditer(r"[^\r\n=]+", m.group())]
+            first = 0
+            while first < len(lines) - 1:
+                last = first + 1
+                while last < len(lines) - 1 and len(lines[last][1]) == len(lines[first][1]):
+                    last += 1
+                if len(lines[last][1]) <= len(lines[first][1]):
+                    block = lines[first:last + 1]
+                    yield "".join(x for _, x in block).translate(plain), np.concatenate([np.arange(s, s + len(x)) for s, x in block])
+                first = last
 
     def inner(self) -> Iterator[Layer]:
         """All layers one encoding further in, made one at a time."""
@@ -108,6 +141,12 @@ class Layer:
         return xxhash.xxh3_128_digest(self.text.encode("utf-8", "surrogatepass")), *self.origin(0, len(self.text))
 
 
+def _decoded(packed: str) -> bytes:
+    """The bytes of unpadded base64; a last character that stands alone holds none."""
+    packed = packed[:len(packed) - (len(packed) % 4 == 1)]
+    return base64.b64decode(packed + "=" * (-len(packed) % 4))
+
+
 def _decompressed(data: bytes) -> Iterator[bytes]:
     """What gzip, zlib or bzip2 data holds, all members, in pieces; nothing for other data."""
     members = 0
@@ -194,6 +233,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """doc_id and ``secrets``, an array of (start, kind, end, plain), for every row of ``docs``.
 
     Needs doc_id and text. A null text, or one without secrets, has an empty array.
+    Repeated rows each get their own, and other columns are left out. Texts are read
+    whole, however long; an empty table gives an empty table.
     """
     def scan_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
