@@ -31,8 +31,13 @@ BLOCKS = (
     "<blockquote data-main>P</blockquote>", "<ul><li data-main>S</li><li data-main>S</li></ul>",
     "<ol><li data-main>P</li><li data-main>S</li></ol>", "<div data-main>P</div>", "<pre data-main>S</pre>",
     "<p data-main>P <a href='/x'>W</a> P</p>", "<table><tr><td data-main>S</td><td data-main>S</td></tr></table>",
+    "<p data-main>L</p>", "<ul><li data-main>L</li><li data-main>L</li><li data-main>S</li></ul>", "<p data-main><a href='/x'>S</a></p>",
 )
 
+# Whole pages that are hardly more than a text.
+BARE = ("<body data-main>P</body>", "<p data-main>P</p>", "<html><body><p data-main>P</p></body></html>", "<body data-main>S</body>",
+        "<html><head><title>x</title></head><body><div data-main>P</div></body></html>", "<p data-main>S</p>")
+
 # What is not the article; L is a linked word.
 BEFORE = (
     "<nav><ul><li>L</li><li>L</li><li>L</li><li>L</li></ul></nav>", "<div class='menu'>L L L L L</div>",
@@ -90,6 +95,9 @@ def labelled_pages(n: int = 400, seed: int = 7) -> list[str]:
     draw = random.Random(seed)
     pages = []
     for _ in range(n):
+        if draw.random() < 0.08:
+            pages.append(_fill(draw.choice(BARE), draw))
+            continue
         some = lambda parts, most: draw.sample(parts, draw.randint(0, most))
         blocks = draw.choices(BLOCKS, k=draw.randint(0, 12))
         for extra in some(ANYWHERE, 1) + (some(AFTER, 1) if draw.random() < 0.2 else []):
