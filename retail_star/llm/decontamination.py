@@ -65,8 +65,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT) -> Data
                 rows = []
                 for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                     own = shingles(lower_words(text))
-                    at = np.flatnonzero(np.isin(keys, own, assume_unique=False))
-                    for k in np.unique(owners[at]):
+                    first, end = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
+                    hits = [owners[a:b] for a, b in zip(first[first < end], end[first < end], strict=True)]
+                    for k in np.unique(np.concatenate(hits)) if hits else ():
                         shared = int(np.isin(sets[k], own, assume_unique=True).sum())
                         if 100 * shared >= percent * len(sets[k]):
                             rows.append((doc_id, ids[k], shared, len(sets[k])))
