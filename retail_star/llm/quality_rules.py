@@ -69,7 +69,6 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     only = lambda keep: F.length(F.regexp_replace(t, f"[^{keep}]+", "")).cast("long")
     lines = F.filter(F.split(t, "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != "")
     w, h, d = F.col("_words"), F.col("_windows"), F.col("_repeated")
-    mask = F.col("_mask")
     out = packed(docs, "text").withColumns({"_words": words(F.col("text")), "_lines": lines})
     out = out.withColumns({
         "n_words": F.size(w).cast("long"),
@@ -79,17 +78,14 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "n_digits": only("0-9"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        # Window hashes carry their position in the low bits, so that one sort of plain longs
-        # brings equal windows together. A text of 20,000 words leaves 49 bits for the hash.
-        "_mask": (F.pow(F.lit(2.0), F.ceil(F.log2(F.size(w) + F.lit(2.0)))).cast("long") - 1),
     })
     window = lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(WINDOW)))
     out = out.withColumn("_windows", F.when(F.size(w) >= WINDOW, F.sort_array(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - WINDOW, F.lit(0))),
-        lambda i: window(i).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long"))))))
-    same = lambda x, y: F.coalesce(x.bitwiseOR(mask) == y.bitwiseOR(mask), F.lit(False))
+        lambda i: F.struct(window(i).alias("hash"), i.alias("at"))))))  # one sort brings equal windows together
+    same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
     out = out.withColumn("_repeated", F.sort_array(F.filter(F.transform(
-        h, lambda x, i: F.when(same(x, F.get(h, i - 1)) | same(x, F.get(h, i + 1)), x.bitwiseAND(mask))),
+        h, lambda x, i: F.when(same(x, F.get(h, i - 1)) | same(x, F.get(h, i + 1)), x["at"])),
         lambda p: p.isNotNull())))
     covered = F.transform(d, lambda p, i: F.least(F.coalesce(F.get(d, i + 1) - p, F.lit(WINDOW)), F.lit(WINDOW)))
     out = out.withColumn("n_repeat_words", F.coalesce(
@@ -214,8 +210,8 @@ def apply_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 def keep(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The rows of ``docs`` that neither the base checks nor the rules reject, with their own columns only.
 
-    The verdicts are written before they filter: a filter on computed columns would
-    be pushed below them, and so repeat the statistics for every use.
+    The verdict passes through a generator, which no filter is pushed below: pushed
+    into the statistics, it would compute them again for every use.
     """
-    judged = apply_rules(packed(docs, "text"), rules).select("text", "_rest", "kept")
-    return unpacked(saved(judged, "judged").where("kept"), docs, ("text",))
+    judged = apply_rules(packed(docs, "text"), rules).select("text", "_rest", F.explode(F.array("kept")).alias("kept"))
+    return unpacked(judged.where("kept"), docs, ("text",))
