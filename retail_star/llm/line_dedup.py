@@ -50,6 +50,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MI
         F.col("nth") <= min_docs)
     repeated = firsts.groupBy("h1", "h2").agg(F.max("nth").alias("docs"), F.max("doc").alias("keeper")).where(
         F.col("docs") >= min_docs).drop("docs")
+    # written apart, so that the join sees how few they are and a very common line is not dealt to one task
+    repeated = saved(repeated, "repeated")
     lost = lines.join(repeated, ["h1", "h2"]).where(F.col("doc") != F.col("keeper"))
     lost = lost.groupBy("doc", "version", "n_lines").agg(F.sort_array(F.collect_set("pos")).alias("gone"))
     # the kept runs are the gaps between dropped lines

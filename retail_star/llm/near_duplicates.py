@@ -229,7 +229,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     groups = components(links.union(more)).select(F.col("id").alias("set_id"), "component")
     grouped = members.select("doc_id", "set_id", "n").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    names = grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # written apart, so that the join can divide a very large group among tasks
+    names = saved(grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")), "names")
     return grouped.join(names, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
