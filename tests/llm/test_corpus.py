@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from retail_star.llm import (
@@ -88,6 +89,12 @@ def test_repeated_lines_stay_in_the_largest_document(docs, rows, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_long_texts_of_different_words_repeat_nothing(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1_500_000)), lambda i: i.cast("string")), " ")
+    found = quality_rules.with_statistics(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))).first()
+    assert (found.n_words, found.n_repeat_words) == (1_500_000, 0)
+
+
 def _shingles(text):
     words = (text or "").lower().split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -140,6 +147,20 @@ def test_mix_meets_its_targets(docs, nothing):
     assert sum(target.values()) == pytest.approx(sum(size.values()))
     assert all(t <= 3 * size[s] + 1e-6 for s, t in target.items())
     assert mixing.mix(nothing).count() == mixing.mixed_documents(nothing).count() == 0
+    copies = Counter(r.doc_id for r in mixing.mixed_documents(docs).collect())
+    planned = Counter()
+    for r in first:
+        planned[r.doc_id] += r.copies
+    assert copies == +planned
+
+
+def test_a_very_long_document_leaves_no_gap(spark):
+    # weights 5 and 2 let the first source take 1.3 times its 10,000 words
+    rows = [(0, "w " * 5000, "a"), *((i, "w " * 10, "a") for i in range(1, 501)), (501, "w " * 8200, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        found = mixing.mix(docs, seed).where("source = 'a'").collect()
+        assert abs(sum(r.size * r.copies for r in found) - found[0].target) <= 10
 
 
 def test_url_rules(spark):
@@ -196,6 +217,19 @@ def test_layers_are_scanned_whole():
         assert all(7 <= start < end <= 7 + len(hidden) for start, _, end, _ in found)
 
 
+def test_wrapped_and_prefixed_base64():
+    import base64
+    import gzip
+    import textwrap
+    import zlib
+    secret = b'some text before it, token = "abc123def456", and more words after it to fill the lines'  # made up for the test
+    for data in (secret, gzip.compress(secret), zlib.compress(secret), gzip.compress(random.Random(1).randbytes(300) + secret)):
+        hidden = base64.b64encode(data).decode()
+        for shown in ("\n".join(textwrap.wrap(hidden, 76)), "\r\n".join(textwrap.wrap(hidden, 20)), *(p + hidden for p in ("/", "k/", "key", "data/"))):
+            found = [(s, e) for s, kind, e, plain in secrets.find_secrets(f"first\n{shown}\nlast") if kind == "assign" and not plain]
+            assert found and all(6 <= s < e <= 6 + len(shown) for s, e in found)
+
+
 def test_secrets_job_counts_and_digests_plain_ones(spark, tmp_path):
     import hashlib
     # credentials made up for the test
@@ -237,6 +271,24 @@ def test_main_text_of_unseen_layouts():
     assert main_text.main_text(None, model) == main_text.main_text("", model) == ""
 
 
+def test_links_bare_pages_and_stray_quotes():
+    model = main_text.train(html_pages.labelled_pages())
+    words = "Some words that make a sentence of their own."
+    article = f"<nav><ul><li><a href=/>Home</a></li></ul></nav><article><h1>Title</h1><p>{words * 3}</p><p><a href='/x'>A linked line</a></p><p>{words * 2}</p></article>"
+    assert main_text.main_text(article, model).split("\n\n") == ["Title", words * 3, "A linked line", words * 2]
+    for page in (words, f"<p>{words}</p>", f"<html><body><p>{words}</p></body></html>"):
+        assert main_text.main_text(page, model) == words
+    assert [b.text for b in main_text.leaf_blocks("""<p class="a"">one</p><p title='x>y'>two</p><p>3 <4 & a<b</p>""")] == ["one", "two", "3 <4 & a<b"]
+
+
+def test_broken_pages_take_no_longer():
+    import time
+    for part in ("<a href=\"x' ", "<p '", "<a =\"", "<b", "<!x"):
+        start = time.perf_counter()
+        main_text.leaf_blocks(part * 60_000)
+        assert time.perf_counter() - start < 10
+
+
 def test_unclosed_and_empty_elements_hide_no_text():
     text = lambda page: [b.text for b in main_text.leaf_blocks(page)]
     for tag in ("<svg/>", '<svg class="i" />', "<math/>", "<object>", "<select>", "<textarea>", "<iframe>"):
