@@ -6,7 +6,7 @@ columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.llm import decontamination, line_dedup, mixing, near_duplicates, quality_rules
@@ -25,30 +25,35 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return out.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a number of their own, written so that every reader sees the same numbers."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+def _by_text(docs: DataFrame) -> DataFrame:
+    """Each text under its hash in place of the document's id, which may be missing or repeated."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
 
 
-def _as_documents(rows: DataFrame) -> DataFrame:
-    """Row numbers in place of ids, which may be missing or repeated."""
-    return rows.select(F.col("_row").alias("doc_id"), "text")
+def _same_row(docs: DataFrame, rows: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(rows["_id"]) & (F.xxhash64(docs["text"]) == rows["_text"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near-duplicates, the one with the smallest id; a missing id counts as the largest."""
-    rows = _numbered(docs)
-    groups = near_duplicates.near_duplicates(_as_documents(rows)).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    """One row of each group of near-duplicates, the one with the smallest id; a missing id counts as the largest.
+
+    Only ids and hashes of texts are grouped and compared; whole documents are read, never copied.
+    """
+    groups = near_duplicates.near_duplicates(_by_text(docs)).where("n_shingles > 0").select(F.col("doc_id").alias("_text"), "component_id").distinct()
+    rows = docs.groupBy(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text")).agg(F.count("*").alias("copies"))
+    rows = saved(rows.join(groups, "_text"), "grouped")
+    first = saved(rows.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull().alias("missing"), "_id", "_text")).alias("first")), "firsts")
+    rows = rows.join(first, "component_id").withColumn("is_first", F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_text") == F.col("first._text")))
+    others = saved(rows.where("not is_first or copies > 1").select("_id", "_text", "is_first"), "others")
+    repeated = others.where("is_first")
+    left = docs.join(others, _same_row(docs, others), "left_anti")
+    return left.unionByName(docs.join(repeated, _same_row(docs, repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    rows = _numbered(docs)
-    leaks = decontamination.leaks(_as_documents(rows), read(spark, sf_dir, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
+    leaks = saved(decontamination.leaks(_by_text(docs), read(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["doc_id"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
