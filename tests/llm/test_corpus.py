@@ -1,8 +1,11 @@
 """Corpus operators against plain Python on small rows made up for the tests."""
 
+import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -263,6 +266,33 @@ def test_class_model_beats_word_counts_on_held_out_text(spark, nothing):
     assert class_model.score(nothing).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [50000, 40, 0])
+def test_word_frequencies_equal_plain_python(spark, docs, rows, monkeypatch, frequent):
+    monkeypatch.setattr(class_model, "KNOWN_WORDS", frequent)
+    split = lambda text: [*(text or "").encode().lower().split(), None]
+    held_out = lambda i: i is not None and zlib.crc32(str(i).encode()) % 5 == 1
+    counts = Counter(w for r in rows if not held_out(r[0]) for w in split(r[1]))
+    total = sum(counts.values())
+    expected = Counter()
+    for i, text, *_ in rows:
+        found = [counts[w] for w in split(text)]
+        base = sum(math.log10((c + 0.5) / (total + 0.5 * (len(counts) + 1))) for c in found)
+        expected[i, held_out(i), len(found), sum(c > 0 for c in found), total, round(base, 4)] += 1
+    scored = class_model.score(docs).collect()
+    assert Counter((*r[:5], round(r.base_score, 4)) for r in scored) == expected
+    assert all(r.score < 0 and r.perplexity > 1 for r in scored)
+
+
+def test_rarer_words_choose_the_class_of_their_neighbours(spark):
+    # two kinds of sentences; each rare word stands where only the words of its kind stand
+    training = spark.createDataFrame([(np.array([1, 3, 1, 2, 3, 2, 0], np.uint16).tobytes(), [7, 8])] * 3, "units binary, rare array<long>")
+    classes = np.array([0, 1, 2, class_model.CLASSES])
+    moves = np.zeros((class_model.CLASSES, class_model.CLASSES))
+    moves[1, 4] = moves[4, 1] = moves[2, 5] = moves[5, 2] = 50
+    chosen = class_model._choose(training, classes, moves).collect()
+    assert {(r.hash, r["class"], r.c) for r in chosen} == {(7, 4, 3), (8, 5, 3)}
+
+
 def test_main_text_of_unseen_layouts():
     model = main_text.train(html_pages.labelled_pages())
     blocks = [main_text.leaf_blocks(p) for p in html_pages.labelled_pages(200, seed=11)]
