@@ -121,7 +121,9 @@ def _contexts(training: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.
     """Counts (unit, class before) and (unit, class after) over all training texts; of bounded size."""
     names = [f"c{i}" for i in range(2 * CLASSES)]
     schema = ", ".join(f"{c} long" for c in [*names, "unit"])
-    summed = training.select("units").mapInPandas(_context_counts(classes), schema).groupBy("unit").agg(*(F.sum(c).alias(c) for c in names)).toArrow()
+    # every task returns counts of all units, so few long tasks move less than many short ones
+    held = training.select("units").coalesce(2 * training.sparkSession.sparkContext.defaultParallelism)
+    summed = held.mapInPandas(_context_counts(classes), schema).groupBy("unit").agg(*(F.sum(c).alias(c) for c in names)).toArrow()
     both = np.zeros((len(classes), 2 * CLASSES))
     both[summed["unit"].to_numpy()] = np.stack([summed[c].to_numpy() for c in names], axis=1)
     return both[:, :CLASSES], both[:, CLASSES:]
@@ -172,25 +174,28 @@ def _choose(training: DataFrame, classes: np.ndarray, moves: np.ndarray) -> Data
             yield pd.DataFrame({"hash": np.concatenate(batch["rare"].to_list()), "context": classes[path[at - 1]] * (CLASSES + 1) + classes[path[at + 1]]})
 
     found = training.where(F.size("rare") > 0).select("units", "rare").mapInPandas(contexts, "hash long, context int")
-    found = found.join(F.broadcast(table), "context").groupBy("hash").agg(
+    # tokens are smaller than partial sums of their fits, and few of them share a word
+    found = found.repartition("hash").join(F.broadcast(table), "context").groupBy("hash").agg(
         F.count("*").alias("c"), F.array(*(F.sum(F.col("fit")[i]) for i in range(CLASSES))).alias("fit"))
     return found.select("hash", (F.array_position("fit", F.array_max("fit")) - 1).cast("int").alias("class"), "c")
 
 
-def _moves(paths: DataFrame) -> np.ndarray:
-    """How often each class follows each other one in the training texts."""
+def _moves(paths: DataFrame, column: str, kind: type, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, from texts whose tokens are indexes into ``classes``."""
+    width = CLASSES + 1
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
+        total = np.zeros(width * width, np.int64)
         for batch in batches:
-            for path in batch["path"]:
-                path = np.frombuffer(path, np.uint8).astype(np.int64)
-                total += np.bincount(np.roll(path, 1) * CLASSES + path, minlength=len(total))
+            for path in batch[column]:
+                path = classes[np.frombuffer(path, kind)]
+                total += np.bincount(np.roll(path, 1) * width + path, minlength=len(total))
         yield pd.DataFrame({"move": np.arange(len(total)), "n": total})
 
-    moves = np.zeros(CLASSES * CLASSES)
-    for r in paths.where(~F.col("held_out")).select("path").mapInPandas(count, "move int, n long").groupBy("move").agg(F.sum("n").alias("n")).collect():
+    moves = np.zeros(width * width)
+    for r in paths.select(column).mapInPandas(count, "move int, n long").groupBy("move").agg(F.sum("n").alias("n")).collect():
         moves[r.move] = r.n
-    return moves.reshape(CLASSES, CLASSES)
+    return moves.reshape(width, width)[:-1, :-1]
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -224,8 +229,7 @@ def score(docs: DataFrame) -> DataFrame:
     for _ in range(ROUNDS):
         before, after = _contexts(training, classes)
         classes = exchange(before, after, classes)
-    before, _ = _contexts(training, classes)
-    chosen = saved(_choose(training, classes, _transitions(before, classes)), "classes")
+    chosen = saved(_choose(training, classes, _moves(training, "units", np.uint16, classes)), "classes")
     kinds = np.bincount(classes[:-1], minlength=CLASSES)
     for r in chosen.groupBy("class").count().collect():
         kinds[r["class"]] += r["count"]
@@ -252,7 +256,7 @@ def score(docs: DataFrame) -> DataFrame:
         (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"))
     paths = saved(joined.mapInPandas(fill, f"doc_id {id_type}, held_out boolean, n_known long, logs double, path binary"), "paths")
 
-    moves = _moves(paths)
+    moves = _moves(paths.where(~F.col("held_out")), "path", np.uint8, np.arange(CLASSES + 1))
     # a class emits its words by count, with half a count for each and for an unseen one
     emitted = moves.sum(axis=0) + 0.5 * kinds + 0.5
     moves += 0.5
