@@ -1,9 +1,8 @@
 """Operators over sale headers and lines.
 
 Headers and lines are de-duplicated once and both end up hash-partitioned by
-``ticket_id``: the header de-duplication shuffles on ticket_id, and lines are
-repartitioned by ticket_id before their copies go, which that partitioning
-already satisfies. Per-ticket aggregates and
+``ticket_id``: both are repartitioned by ticket_id before their copies go, into
+as many partitions as their rows ask for. Per-ticket aggregates and
 header/line joins then run without another exchange of the line table, the
 largest input. Per-ticket figures are aggregated before any join to store or
 product attributes, so hot stores and products never meet a skewed join.
@@ -16,10 +15,23 @@ from pyspark.sql import functions as F
 
 from retail_star.functions.sales import line_amount, money_sum, priced_amount
 
+TASK_ROWS = 500_000  # headers or lines of one task at most, on average, however large the table is
+
+
+def by_ticket(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, of which there are ``count``, hash-partitioned by ticket_id so that tasks stay small.
+
+    Left to itself, adaptive execution merges partitions by their compressed size, and a task
+    then holds millions of short rows. There are never fewer partitions than Spark's own
+    shuffles have, so a join with headers leaves these rows where they are.
+    """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, -(-count // TASK_ROWS)), "ticket_id")
+
 
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
     """One row per distinct header (re-sent copies share ticket_id and all columns)."""
-    return tickets.dropDuplicates(["ticket_id"])
+    return by_ticket(tickets, tickets.count()).dropDuplicates(["ticket_id"])
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -28,7 +40,7 @@ def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
     Has line_id, ticket_id and the other ``columns`` named. Whole rows are then compared
     in a hash aggregate; picking a row per key would sort the table when one is text.
     """
-    return lines.select("line_id", "ticket_id", *columns).repartition("ticket_id").distinct()
+    return by_ticket(lines.select("line_id", "ticket_id", *columns), lines.count()).distinct()
 
 
 def last_sale_day(tickets: DataFrame) -> str:
@@ -68,5 +80,5 @@ def lines_having_header(lines: DataFrame, tickets: DataFrame) -> DataFrame:
     return lines.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
 
 
-__all__ = ["distinct_tickets", "distinct_lines", "priced_lines", "ticket_line_totals",
+__all__ = ["distinct_tickets", "distinct_lines", "by_ticket", "priced_lines", "ticket_line_totals",
            "headers_with_totals", "lines_with_header", "lines_having_header", "last_sale_day", "money_sum"]

@@ -169,7 +169,7 @@ def product_pair_affinity(tickets: DataFrame, lines: DataFrame, min_tickets: int
     baskets = cut_lineage(l.where(F.col("product_id").isNotNull()).select("ticket_id", "product_id").distinct())
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = support.where(F.col("n") >= min_tickets)
-    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
+    kept = S.by_ticket(baskets.join(frequent.select("product_id"), "product_id", "left_semi"), baskets.count())
     a = kept.select("ticket_id", F.col("product_id").alias("product_a"))
     b = kept.select("ticket_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "ticket_id").where(F.col("product_a") < F.col("product_b"))

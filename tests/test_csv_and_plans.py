@@ -5,9 +5,11 @@ import re
 
 import pytest
 from decimal import Decimal
+from pyspark.sql import functions as F
 
 from retail_star import jobs
 from retail_star.operators import pages as P
+from retail_star.operators import sales
 from retail_star.plans import reports as R
 from retail_star.plans import sales as S
 from retail_star.session import work_path, written
@@ -72,6 +74,14 @@ def test_lines_are_not_sorted_to_remove_copies(spark, data_dir, job):
     assert not re.search(r"SortAggregate\(key=\[[^]]*line_id", plan)
 
 
+def test_partitions_of_headers_and_lines_follow_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(sales, "TASK_ROWS", 10)
+    rows = spark.range(200).select(F.col("id").alias("line_id"), (F.col("id") % 100).alias("ticket_id"))
+    lines, headers = sales.distinct_lines(rows), sales.distinct_tickets(rows.select("ticket_id"))
+    assert lines.rdd.getNumPartitions() == headers.rdd.getNumPartitions() == 20
+    assert lines.count() == 200 and headers.count() == 100
+
+
 @pytest.mark.parametrize("feed", [P.STORES, P.PRODUCTS])
 def test_stop_rules_bring_only_page_marks_together(spark, data_dir, feed):
     """Whatever is dealt by feed for the stop rules has numbers and reasons, and no element."""
