@@ -8,6 +8,8 @@ reach a join or a single task as raw rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,11 +115,16 @@ def store_ticket_value_quantiles_approx(tickets: DataFrame, lines: DataFrame,
 
 
 def distinct_customers_approx(tickets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (store, sale date): exact sales and a HyperLogLog++ estimate of distinct customers."""
+    """Per (store, sale date): exact sales and a HyperLogLog estimate of distinct customers.
+
+    The sketches grow with the customers they have seen. Most stores have few a day, and
+    full-sized registers for every store and day would take kilobytes each.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))  # as a power of two, for a standard error of ``rsd``
     t = S.distinct_tickets(tickets)
     return t.groupBy("store_id", sale_date("sold_at").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("tickets"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", registers)).alias("customers_est"))
 
 
 def heavy_hitter_products_approx(lines: DataFrame, phi: float = 0.01) -> DataFrame:

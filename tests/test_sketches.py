@@ -5,6 +5,7 @@ import math
 import duckdb
 
 from retail_star import jobs
+from retail_star.plans.reports import distinct_customers_approx
 
 
 def _con(root):
@@ -54,6 +55,14 @@ def test_distinct_customer_estimates_are_within_error(spark, data_dir):
     assert bad <= 0.01 * len(got)
 
 
+def test_customer_sketches_are_small_for_stores_with_few_customers(spark):
+    sales = spark.range(3000).selectExpr("id ticket_id", "id % 7 customer_id", "string(id % 1000) store_id", "timestamp_ntz'2026-08-01 10:00:00' sold_at")
+    got = distinct_customers_approx(sales)
+    assert {(r["tickets"], r["customers_est"]) for r in got.collect()} == {(3, 3)}
+    # registers of a fixed size would take 13 kB in each of a thousand groups
+    assert "approx_count_distinct" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_audit_sample_is_repeatable_and_binomial(spark, data_dir):
     root = f"{data_dir}/odd"
     a = {r["ticket_id"] for r in jobs.ticket_audit_sample(spark, root).collect()}
