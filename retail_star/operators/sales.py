@@ -18,15 +18,20 @@ from retail_star.functions.sales import line_amount, money_sum, priced_amount
 TASK_ROWS = 500_000  # headers or lines of one task at most, on average, however large the table is
 
 
-def by_ticket(rows: DataFrame, count: int) -> DataFrame:
-    """``rows``, of which there are ``count``, hash-partitioned by ticket_id so that tasks stay small.
+def in_small_parts(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows``, of which there are ``count``, hash-partitioned by ``keys`` so that tasks stay small.
 
     Left to itself, adaptive execution merges partitions by their compressed size, and a task
     then holds millions of short rows. There are never fewer partitions than Spark's own
     shuffles have, so a join with headers leaves these rows where they are.
     """
     least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(least, -(-count // TASK_ROWS)), "ticket_id")
+    return rows.repartition(max(least, -(-count // TASK_ROWS)), *keys)
+
+
+def by_ticket(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, of which there are ``count``, in small partitions by ticket_id."""
+    return in_small_parts(rows, count, "ticket_id")
 
 
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
@@ -80,5 +85,5 @@ def lines_having_header(lines: DataFrame, tickets: DataFrame) -> DataFrame:
     return lines.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
 
 
-__all__ = ["distinct_tickets", "distinct_lines", "by_ticket", "priced_lines", "ticket_line_totals",
+__all__ = ["distinct_tickets", "distinct_lines", "in_small_parts", "by_ticket", "priced_lines", "ticket_line_totals",
            "headers_with_totals", "lines_with_header", "lines_having_header", "last_sale_day", "money_sum"]

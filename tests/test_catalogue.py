@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from retail_star.operators.pages import kept_product_elements
 from retail_star.plans import catalogue as C
-from retail_star.plans.competition import store_competition
+from retail_star.plans.competition import in_cubes, rivals, store_competition, visits_around
 from retail_star.plans.dimensions import product_listings
 from retail_star.sources.tables import LINE_DISCOUNTS, TICKET_LINES, TICKETS
 
@@ -63,3 +65,10 @@ def test_rivals_are_found_across_the_date_line_and_at_the_pole(spark):
            for r in store_competition(tickets, directory).collect()}
     assert got == {"a": (1, "b", 2, 1), "b": (1, "a", 2, 1), "c": (0, None, 1, 0), "d": (1, "e", 0, 0), "e": (1, "d", 0, 0),
                    "h": (0, None, 1, 0)}
+
+
+def test_visits_do_not_multiply_with_the_rivals_around_a_store(spark):
+    stores = in_cubes(spark.range(30).selectExpr("string(id) AS storeId", "'x' AS vendor_type", "35.7D AS lat", "51.4D AS lon"), 2.0)
+    pairs = rivals(stores, 2.0)
+    assert pairs.count() == 30 * 29
+    assert visits_around(stores.withColumn("customer_id", F.lit(1)), pairs).count() == 30
