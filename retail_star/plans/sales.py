@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retail_star.functions.sales import format_datetime, hours_between, line_amount, sale_date
 from retail_star.operators import sales as S
 from retail_star.operators.dense_ids import dense_ids
+from retail_star.session import written
 
 TICKET_COLUMNS = ["ticket_id", "customer_id", "store_id", "sold_at", "landed_at"]
 LINE_COLUMNS = ["line_id", "ticket_id", "product_id", "quantity", "price", "landed_at"]
@@ -131,14 +132,20 @@ def unknown_store_tickets(tickets: DataFrame, known_store_ids: DataFrame) -> Dat
 
 
 def unknown_product_lines(lines: DataFrame, known_product_ids: DataFrame) -> DataFrame:
-    """Distinct lines whose product is NULL or not among ``known_product_ids`` (column productId)."""
+    """Distinct lines whose product is NULL or not among ``known_product_ids`` (column productId).
+
+    The products sold are looked up first, each once. Lines then meet the few unknown ones
+    where they are, so a product on a tenth of all lines is never gathered in one task.
+    """
     d = S.distinct_lines(lines, "product_id")
     known = (known_product_ids.select(F.col("productId").alias("product_id"))
              .where(F.col("product_id").isNotNull()).distinct())
     nulls = d.where(F.col("product_id").isNull()).select("line_id", "product_id",
                                                          F.lit("null_product").alias("reason"))
-    unknown = (d.where(F.col("product_id").isNotNull()).join(known, "product_id", "left_anti")
-               .select("line_id", "product_id", F.lit("unknown_product").alias("reason")))
+    sold = lines.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    # written, so that Spark knows their size when it plans the join with the lines
+    strange = written(sold.join(known, "product_id", "left_anti"), "unknown_products")
+    unknown = d.join(strange, "product_id", "left_semi").select("line_id", "product_id", F.lit("unknown_product").alias("reason"))
     return nulls.unionByName(unknown)
 
 

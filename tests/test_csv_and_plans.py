@@ -90,3 +90,13 @@ def test_stop_rules_bring_only_page_marks_together(spark, data_dir, feed):
     stops = P.with_stops(records, feed)
     assert not any(re.search(r"\belements#", _plan(df)) for df in (stops, P.feed_stops(records, runs, feed)))
     assert {f.dataType.simpleString() for f in stops.schema} <= {"bigint", "int", "string"}
+
+
+def test_lines_are_not_gathered_by_product_to_find_unknown_ones(spark):
+    lines = spark.range(1000).select(F.col("id").alias("line_id"), (F.col("id") % 100).alias("ticket_id"),
+                                     F.when(F.col("id") % 10 > 0, F.format_string("p%d", F.col("id") % 10)).alias("product_id"))
+    known = spark.createDataFrame([(f"p{i}",) for i in range(2, 10)], "productId string")
+    found = S.unknown_product_lines(written(lines, "lines_test"), known)
+    assert not re.search(r"hashpartitioning\(product_id", _plan(found))
+    assert {(r["product_id"], r["reason"]): r["count"] for r in found.groupBy("product_id", "reason").count().collect()} == {
+        (None, "null_product"): 100, ("p1", "unknown_product"): 100}
