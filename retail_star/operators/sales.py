@@ -10,7 +10,7 @@ product attributes, so hot stores and products never meet a skewed join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_star.functions.sales import line_amount, money_sum, priced_amount
@@ -18,6 +18,11 @@ from retail_star.functions.sales import line_amount, money_sum, priced_amount
 TASK_ROWS = 500_000  # headers or lines of one task at most, on average, however large the table is
 
 
+def small_parts(spark: SparkSession, count: int) -> int:
+    """How many partitions keep tasks on ``count`` headers or lines small, never fewer than Spark's own shuffles have."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-count // TASK_ROWS))
+
+
 def in_small_parts(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """``rows``, of which there are ``count``, hash-partitioned by ``keys`` so that tasks stay small.
 
@@ -25,8 +30,7 @@ def in_small_parts(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     then holds millions of short rows. There are never fewer partitions than Spark's own
     shuffles have, so a join with headers leaves these rows where they are.
     """
-    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(least, -(-count // TASK_ROWS)), *keys)
+    return rows.repartition(small_parts(rows.sparkSession, count), *keys)
 
 
 def by_ticket(rows: DataFrame, count: int) -> DataFrame:
@@ -85,5 +89,5 @@ def lines_having_header(lines: DataFrame, tickets: DataFrame) -> DataFrame:
     return lines.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
 
 
-__all__ = ["distinct_tickets", "distinct_lines", "in_small_parts", "by_ticket", "priced_lines", "ticket_line_totals",
+__all__ = ["distinct_tickets", "distinct_lines", "small_parts", "in_small_parts", "by_ticket", "priced_lines", "ticket_line_totals",
            "headers_with_totals", "lines_with_header", "lines_having_header", "last_sale_day", "money_sum"]

@@ -52,7 +52,8 @@ def attach_ticket_totals(tickets: DataFrame, lines: DataFrame) -> DataFrame:
 def dense_line_ids(lines: DataFrame) -> DataFrame:
     """Gapless ticketItemId 1..N over distinct lines in (ticket_id, line_id) order."""
     d = S.distinct_lines(lines)
-    return dense_ids(d, ["ticket_id", "line_id"], "ticketItemId").select("line_id", "ticket_id", "ticketItemId")
+    parts = S.small_parts(lines.sparkSession, lines.count())
+    return dense_ids(d, ["ticket_id", "line_id"], "ticketItemId", num_partitions=parts).select("line_id", "ticket_id", "ticketItemId")
 
 
 def format_sale_times(tickets: DataFrame) -> DataFrame:

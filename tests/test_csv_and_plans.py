@@ -100,3 +100,11 @@ def test_lines_are_not_gathered_by_product_to_find_unknown_ones(spark):
     assert not re.search(r"hashpartitioning\(product_id", _plan(found))
     assert {(r["product_id"], r["reason"]): r["count"] for r in found.groupBy("product_id", "reason").count().collect()} == {
         (None, "null_product"): 100, ("p1", "unknown_product"): 100}
+
+
+def test_lines_are_numbered_in_partitions_that_follow_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(sales, "TASK_ROWS", 10)
+    lines = spark.range(200).select(F.col("id").alias("line_id"), (F.col("id") % 100).alias("ticket_id"))
+    numbered = S.dense_line_ids(lines).groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.max("ticketItemId").alias("last"))
+    parts = numbered.collect()
+    assert len(parts) > 8 and sum(p["n"] for p in parts) == max(p["last"] for p in parts) == 200
