@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retail_star.operators import sales as S
 from retail_star.operators.asof import value_in_force
 from retail_star.operators.dedup import last_by
-from retail_star.session import cut_lineage
+from retail_star.session import cut_lineage, written
 
 # Arabic letters and both sets of eastern digits, and the characters they count as.
 SPELLED = "يك۰۱۲۳۴۵۶۷۸۹٠١٢٣٤٥٦٧٨٩"
@@ -33,7 +33,8 @@ def catalogue_dropouts(tickets: DataFrame, lines: DataFrame, elements: DataFrame
     later = F.lead("started_at").over(Window.partitionBy("category").orderBy("started_at", "crawl_id"))
     runs = listed.select("category", "crawl_id", "started_at").distinct().select(
         "category", F.col("crawl_id").alias("last_crawl_id"), later.alias("dropped_at"))
-    dropped = last.join(runs, ["category", "last_crawl_id"]).where(F.col("dropped_at").isNotNull())
+    # written, so that Spark knows their size: lines meet a few products without being gathered by product
+    dropped = written(last.join(runs, ["category", "last_crawl_id"]).where(F.col("dropped_at").isNotNull()), "dropped_products")
 
     sold = S.lines_with_header(S.distinct_lines(lines, "product_id", "quantity"), S.distinct_tickets(tickets), ["sold_at"])
     after = sold.where(F.col("quantity") > 0).join(

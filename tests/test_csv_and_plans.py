@@ -108,3 +108,12 @@ def test_lines_are_numbered_in_partitions_that_follow_their_rows(spark, monkeypa
     numbered = S.dense_line_ids(lines).groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.max("ticketItemId").alias("last"))
     parts = numbered.collect()
     assert len(parts) > 8 and sum(p["n"] for p in parts) == max(p["last"] for p in parts) == 200
+
+
+def test_lines_are_not_gathered_by_product_to_find_dropouts(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")  # small next to the catalogue, as with large tables
+    try:
+        plan = _plan(jobs.catalogue_dropouts(spark, f"{data_dir}/sf0.01"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"hashpartitioning\(product_id", plan)
